@@ -226,9 +226,13 @@ def package_tier_audit(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 # Combined datasets ---------------------------------------------------------------
 
-def _parts(t: Tables, cfg: Config) -> dict[str, DataFrame]:
-    """The six month-keyed parts A-F, each with its month column renamed ``m_<part>``."""
-    lease = v2_monthly(t, cfg)
+def _parts(t: Tables, cfg: Config, lease: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six month-keyed parts A-F, each with its month column renamed ``m_<part>``.
+
+    ``lease`` may supply the V2 monthly aggregate, for example one maintained by a
+    stream; by default it is computed from ``t.leases``.
+    """
+    lease = v2_monthly(t, cfg) if lease is None else lease
     parts = {
         "a": new_contracts_monthly(t, cfg),
         "b": eligible_employees_monthly(t, cfg),
@@ -259,13 +263,14 @@ def current_conversion_dataset(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
             .orderBy(F.asc_nulls_last("month")))
 
 
-def current_conversion_aligned(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+def current_conversion_aligned(t: Tables, cfg: Config = DEFAULT,
+                               lease: DataFrame | None = None) -> DataFrame:
     """The parts with exactly one row per month value, NULL month included.
 
     Each part has at most one row per month, so a union followed by a per-month
     ``max`` picks each part's value, or NULL where the part has no row.
     """
-    parts = [df.withColumnRenamed(f"m_{k}", "month") for k, df in _parts(t, cfg).items()]
+    parts = [df.withColumnRenamed(f"m_{k}", "month") for k, df in _parts(t, cfg, lease).items()]
     union = parts[0]
     for df in parts[1:]:
         union = union.unionByName(df, allowMissingColumns=True)

@@ -80,12 +80,17 @@ def leases_from_source(lr_contract_leasing: DataFrame) -> DataFrame:
     return renamed(lr_contract_leasing, schemas.LEASE_RENAMES)
 
 
-def read_tables(spark: SparkSession, folder: str) -> Tables:
-    """All working tables from a folder of ``<name>.parquet`` extracts."""
+def read_tables(spark: SparkSession, folder: str, with_lookups: bool = True) -> Tables:
+    """The working tables from a folder of ``<name>.parquet`` extracts.
+
+    ``with_lookups=False`` skips employers and change types, for jobs that must
+    not depend on them.
+    """
     return Tables(
         contracts=contracts_from_source(read_source(spark, folder, "lr_contract")),
         leases=leases_from_source(read_source(spark, folder, "lr_contract_leasing")),
         packages=read_source(spark, folder, "bike_service_configuration").select("id", "name"),
-        partners=read_source(spark, folder, "res_partner").select("id", "name"),
-        change_types=read_source(spark, folder, "elv_change_type"),
+        partners=(read_source(spark, folder, "res_partner").select("id", "name")
+                  if with_lookups else None),
+        change_types=read_source(spark, folder, "elv_change_type") if with_lookups else None,
     )
