@@ -8,6 +8,8 @@ matter, and the base table joins a key-unique frame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,21 @@ HISTORY_IMAGE = ["bike_services_version", "bike_service_consent_date", "bike_ser
 EVENT_COLUMNS = [f.name for f in schemas.LEASING_EVENTS.fields]
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def first_arrival_first(received_at: str = "received_at"):
+    """Larger for earlier arrivals: ordering by it descending puts a change's first
+    delivery ahead of its redeliveries, which may be incomplete."""
+    return F.timestamp_diff("MICROSECOND", F.col(received_at), F.lit(EPOCH))
+
+
 def winning_changes(changes: DataFrame) -> DataFrame:
-    """Per contract, the change with the greatest (changed_at, change_seq)."""
-    return latest_by_key(changes, "contract_id", ["changed_at", "change_seq"], ["op", *CONTRACT_IMAGE])
+    """Per contract, the change with the greatest (changed_at, change_seq), as first
+    delivered."""
+    ranked = changes.withColumn("_arrival", first_arrival_first())
+    return latest_by_key(ranked, "contract_id", ["changed_at", "change_seq", "_arrival"],
+                         ["op", *CONTRACT_IMAGE]).drop("_arrival")
 
 
 def apply_contract_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
@@ -54,13 +68,14 @@ def contract_snapshot_upsert(base: DataFrame, changes: DataFrame) -> DataFrame:
 def contract_history(changes: DataFrame) -> DataFrame:
     """Validity periods of each contract's after-images.
 
-    Of a contract's changes at one instant only the greatest change_seq counts. Each
-    remaining non-delete change is valid until the contract's next remaining change
-    of any kind; the last one is current.
+    Of a contract's changes at one instant only the greatest change_seq counts, as
+    first delivered. Each remaining non-delete change is valid until the contract's
+    next remaining change of any kind; the last one is current.
     """
     per_instant = latest_by_key(
-        changes.withColumn("_k", F.struct("contract_id", "changed_at")),
-        "_k", ["change_seq"], ["op", *HISTORY_IMAGE])
+        changes.withColumn("_k", F.struct("contract_id", "changed_at"))
+        .withColumn("_arrival", first_arrival_first()),
+        "_k", ["change_seq", "_arrival"], ["op", *HISTORY_IMAGE])
     per_instant = per_instant.select(F.col("_k.contract_id").alias("contract_id"),
                                      F.col("_k.changed_at").alias("changed_at"),
                                      "change_seq", "op", *HISTORY_IMAGE)

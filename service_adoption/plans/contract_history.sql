@@ -1,6 +1,6 @@
 -- Validity periods of each contract's after-images from the change feed.
 WITH per_instant AS (
-  SELECT *, row_number() OVER (PARTITION BY contract_id, changed_at ORDER BY change_seq DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY contract_id, changed_at ORDER BY change_seq DESC, received_at) AS rn
   FROM contract_changes
 ),
 kept AS (

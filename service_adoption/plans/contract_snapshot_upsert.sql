@@ -1,6 +1,7 @@
--- Contract table after the change feed: latest change per contract wins, deletes remove.
+-- Contract table after the change feed: latest change per contract wins (as first delivered),
+-- deletes remove.
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY contract_id ORDER BY changed_at DESC, change_seq DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY contract_id ORDER BY changed_at DESC, change_seq DESC, received_at) AS rn
   FROM contract_changes
 ),
 winner AS (SELECT * FROM ranked WHERE rn = 1),
