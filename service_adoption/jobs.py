@@ -342,16 +342,21 @@ def dashboard_refresh(spark: SparkSession, folder: str, root: str | None = None,
     """Rebuilds the four dashboard datasets from one read of the inputs and publishes
     them together; returns dataset and row_count.
 
-    Every input is opened (and its schema checked) before anything is written, so a
-    missing table fails the refresh with the previous datasets untouched.
+    Every input is opened and its schema checked before anything is written, so a
+    missing table fails the refresh with the previous datasets untouched. The two
+    monthly lease aggregates are computed once and checkpointed to the shared
+    folder, so all four datasets come from the same snapshot and the leases are
+    scanned once per offer.
     """
-    t = read_tables(spark, folder, with_lookups=False)
+    t = read_tables(spark, folder, with_lookups=False, strict=True)
     out = root or f"{work_root(spark)}/service_adoption/dashboard_refresh"
-    legacy_ds = legacy.legacy_conversion_dataset(t, cfg)
-    aligned = current.current_conversion_aligned(t, cfg)
+    v1 = legacy.v1_monthly(t, cfg).checkpoint()
+    v2 = current.v2_monthly(t, cfg).checkpoint()
+    legacy_ds = legacy.legacy_conversion_dataset(t, cfg, monthly=v1)
+    aligned = current.current_conversion_aligned(t, cfg, lease=v2)
     datasets = {
         "legacy_conversion_dataset": legacy_ds,
-        "current_conversion_dataset": current.current_conversion_dataset(t, cfg),
+        "current_conversion_dataset": current.current_conversion_dataset(t, cfg, lease=v2),
         "current_conversion_aligned": aligned,
         "conversion_rates": rates.conversion_rates(legacy_ds, aligned, cfg),
     }

@@ -1,14 +1,14 @@
 """Current-offer (2.0) conversion reports.
 
 Contract parts (new contracts by signing month, eligible employees by consent
-month) are plain filtered aggregates. Lease parts come from one aggregate of the
-V2 population per (start month, package, optional); tier names are looked up on
-that aggregate, so the package table never meets a lease row.
+month) are plain filtered aggregates. Lease parts come from one monthly aggregate
+of the V2 population; tier names are looked up on the pre-aggregated lease
+counts, so the package table never meets a lease row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from service_adoption.config import DEFAULT, Config
@@ -105,17 +105,15 @@ def v2_monthly(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
     leases / leases_opt count current or no-package leases; the tier columns and
     no_service count all V2 leases by package name; ``opt_rows`` counts V2 leases
-    under optional-service contracts.
+    under optional-service contracts. Package names are joined onto the
+    pre-aggregated counts, never onto lease rows.
     """
     counts = v2_lease_counts(
         t, cfg, keys={"month": dates.month_start("start_date"), "package_id": F.col("package_id")},
         contract_cols=("is_mandatory",))
-    per_package = (counts.groupBy("month", "package_id",
-                                  F.coalesce(P.service_optional(), F.lit(False)).alias("opt"))
-                   .agg(F.sum("n").alias("n")))
-    opt = F.col("opt")
+    opt = P.service_optional()
     no_pkg = F.col("package_id").isNull()
-    return (with_package_names(per_package, t.packages)
+    return (with_package_names(counts, t.packages)
             .groupBy("month")
             .agg(P.count_where(P.current_or_no_package(cfg)).alias("leases"),
                  P.count_where(opt & P.current_or_no_package(cfg)).alias("leases_opt"),
@@ -225,54 +223,89 @@ def package_tier_audit(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 
 # Combined datasets ---------------------------------------------------------------
+#
+# The six parts A-F each have at most one row per month. A is the new-contract
+# table, B the eligible-employee table; C-F are all read from the single V2 lease
+# aggregate: C has a month when it has current or no-package leases, D whenever it
+# has V2 leases, E when it has such leases under optional contracts, F whenever it
+# has optional-contract leases. Both datasets are computed from one union of A, B
+# and that aggregate, grouped by month, so the leases are scanned once.
+
+PART_COLUMNS = {
+    "a": ("new_contracts", "new_employees"),
+    "b": ("eligible_employees",),
+    "c": ("leases",),
+    "d": ("basis", "komfort", "unlimited", "no_service"),
+    "e": ("leases_opt",),
+    "f": ("basis_opt", "komfort_opt", "unlimited_opt", "no_service_opt"),
+}
+
+
+def _by_month(t: Tables, cfg: Config, lease: DataFrame | None) -> DataFrame:
+    """One row per month value (NULL included) with every part's measures and a
+    ``has_<part>`` flag telling whether that part has a row for the month."""
+    lease = v2_monthly(t, cfg) if lease is None else lease
+    a = new_contracts_monthly(t, cfg).withColumn("has_a", F.lit(True))
+    b = eligible_employees_monthly(t, cfg).withColumn("has_b", F.lit(True))
+    cf = lease.select("month", *LEASE_MEASURES,
+                      (F.col("leases") > 0).alias("has_c"), F.lit(True).alias("has_d"),
+                      (F.col("leases_opt") > 0).alias("has_e"), (F.col("opt_rows") > 0).alias("has_f"))
+    union = a.unionByName(b, allowMissingColumns=True).unionByName(cf, allowMissingColumns=True)
+    flags = [f"has_{p}" for p in PART_COLUMNS]
+    return union.groupBy("month").agg(
+        *[F.max(c).alias(c) for c in DATASET_COLUMNS[1:]],
+        *[F.coalesce(F.max(f), F.lit(False)).alias(f) for f in flags])
+
+
+def _row(month, parts: str) -> Column:
+    """An output row holding the measures of ``parts`` (where that part has the
+    month) and NULL elsewhere."""
+    part_of = {c: p for p, cols in PART_COLUMNS.items() for c in cols}
+    fields = [month.cast("date").alias("month")]
+    for c in DATASET_COLUMNS[1:]:
+        p = part_of[c]
+        value = F.when(F.col(f"has_{p}"), F.col(c)) if p in parts else F.lit(None)
+        fields.append(value.cast("bigint").alias(c))
+    return F.struct(*fields)
 
-def _parts(t: Tables, cfg: Config, lease: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The six month-keyed parts A-F, each with its month column renamed ``m_<part>``.
+
+def current_conversion_aligned(t: Tables, cfg: Config = DEFAULT,
+                               lease: DataFrame | None = None) -> DataFrame:
+    """The parts with exactly one row per month value, NULL month included.
 
     ``lease`` may supply the V2 monthly aggregate, for example one maintained by a
     stream; by default it is computed from ``t.leases``.
     """
-    lease = v2_monthly(t, cfg) if lease is None else lease
-    parts = {
-        "a": new_contracts_monthly(t, cfg),
-        "b": eligible_employees_monthly(t, cfg),
-        "c": lease.where(F.col("leases") > 0).select("month", "leases"),
-        "d": lease.select("month", *_tiers(cfg)),
-        "e": lease.where(F.col("leases_opt") > 0).select("month", "leases_opt"),
-        "f": lease.where(F.col("opt_rows") > 0).select("month", *_tiers(cfg, "_opt")),
-    }
-    return {k: v.withColumnRenamed("month", f"m_{k}") for k, v in parts.items()}
-
-
-def current_conversion_dataset(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    """The parts combined exactly as the dashboard's source report chains them.
-
-    Each part joins by plain equality (NULL never matches) on the first non-NULL
-    month of the parts before it, in the order B, C, D, E, F; E and F skip C and D.
-    Only A's month is shown. A month in neither A nor B therefore yields two rows,
-    and every NULL-month group is a row of its own. All parts are month-sized.
-    """
-    p = _parts(t, cfg)
-    m = {k: F.col(f"m_{k}") for k in p}
-    j = p["a"].join(p["b"], m["a"] == m["b"], "full")
-    j = j.join(p["c"], F.coalesce(m["a"], m["b"]) == m["c"], "full")
-    j = j.join(p["d"], F.coalesce(m["a"], m["b"], m["c"]) == m["d"], "full")
-    j = j.join(p["e"], F.coalesce(m["a"], m["b"]) == m["e"], "full")
-    j = j.join(p["f"], F.coalesce(m["a"], m["b"], m["e"]) == m["f"], "full")
-    return (j.select(m["a"].alias("month"), *DATASET_COLUMNS[1:])
+    return (_by_month(t, cfg, lease).select(F.inline(F.array(_row(F.col("month"), "abcdef"))))
             .orderBy(F.asc_nulls_last("month")))
 
 
-def current_conversion_aligned(t: Tables, cfg: Config = DEFAULT,
+def current_conversion_dataset(t: Tables, cfg: Config = DEFAULT,
                                lease: DataFrame | None = None) -> DataFrame:
-    """The parts with exactly one row per month value, NULL month included.
+    """The parts combined exactly as the dashboard's source report chains them.
+
+    The report full-outer-joins the parts by plain equality (NULL never matches):
+    B on A's month, C on the first non-NULL month of A and B, D on that of A, B, C,
+    E on that of A, B, and F on that of A, B, E, and shows A's month only. Since
+    every part has at most one row per month, the chain's rows follow from which
+    parts have a month, and are built here in one pass instead of five joins:
 
-    Each part has at most one row per month, so a union followed by a per-month
-    ``max`` picks each part's value, or NULL where the part has no row.
+    - a month of A or B: one row with every part's values, labelled if A has it;
+    - any other month: one row for C with D, and one for E with F, each unlabelled
+      and present when either of its parts has the month;
+    - the NULL month: one row per part that has a NULL-month group.
     """
-    parts = [df.withColumnRenamed(f"m_{k}", "month") for k, df in _parts(t, cfg, lease).items()]
-    union = parts[0]
-    for df in parts[1:]:
-        union = union.unionByName(df, allowMissingColumns=True)
-    return (union.groupBy("month").agg(*[F.max(c).alias(c) for c in DATASET_COLUMNS[1:]])
+    has = {p: F.col(f"has_{p}") for p in PART_COLUMNS}
+    m = F.col("month")
+    no_month = F.lit(None)
+    in_ab = has["a"] | has["b"]
+    candidates = [
+        (m.isNotNull() & in_ab, _row(F.when(has["a"], m), "abcdef")),
+        (m.isNotNull() & ~in_ab & (has["c"] | has["d"]), _row(no_month, "cd")),
+        (m.isNotNull() & ~in_ab & (has["e"] | has["f"]), _row(no_month, "ef")),
+        *[(m.isNull() & has[p], _row(no_month, p)) for p in PART_COLUMNS],
+    ]
+    rows = F.filter(F.array(*[F.when(cond, row) for cond, row in candidates]),
+                    lambda r: r.isNotNull())
+    return (_by_month(t, cfg, lease).select(F.inline(rows))
             .orderBy(F.asc_nulls_last("month")))

@@ -44,13 +44,15 @@ def v1_monthly(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         P.count_where(opt).alias("opt_rows"))
 
 
-def legacy_conversion_dataset(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+def legacy_conversion_dataset(t: Tables, cfg: Config = DEFAULT,
+                              monthly: DataFrame | None = None) -> DataFrame:
     """Dashboard dataset: the four monthly reports side by side, ordered by month.
 
     The optional-service measures are NULL in a month without any V1 lease under
     an optional-service contract, as an outer join of the separate reports gives.
+    ``monthly`` may supply a precomputed ``v1_monthly``.
     """
-    m = v1_monthly(t, cfg)
+    m = v1_monthly(t, cfg) if monthly is None else monthly
     has_opt = F.col("opt_rows") > 0
     opt_cols = [F.when(has_opt, F.col(k + "_opt")).alias(k + "_opt") for k in MEASURES]
     return (m.select("month", "leases", opt_cols[0], "inspection", "full_service", "no_service",

@@ -37,7 +37,7 @@ def quarantine_split(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFra
 
 def _load(spark: SparkSession, folder: str, name: str, renames: dict[str, str],
           target: str, quarantine: str) -> DataFrame:
-    good, bad = quarantine_split(read_source(spark, folder, name))
+    good, bad = quarantine_split(read_source(spark, folder, name, strict=True))
     write_table(renamed(good, renames), target)
     write_table(bad, quarantine)
     return spark.read.parquet(target)
@@ -61,7 +61,7 @@ def load_lookups(spark: SparkSession, folder: str, root: str) -> DataFrame:
     number of rows read, kept and quarantined, counted from what was written."""
     parts = []
     for name in LOOKUPS:
-        good, bad = quarantine_split(read_source(spark, folder, name))
+        good, bad = quarantine_split(read_source(spark, folder, name, strict=True))
         write_table(good, f"{root}/{name}")
         write_table(bad, f"{root}/{name}_quarantine")
         written = (spark.read.parquet(f"{root}/{name}").select(F.lit(True).alias("kept"))
@@ -126,7 +126,7 @@ class IncrementalLeaseLoad:
         return self.spark.read.parquet(f"{self.target}/data/run={run}")
 
     def _increment(self, mark: dt.datetime | None) -> DataFrame:
-        src = read_source(self.spark, self.folder, "lr_contract_leasing")
+        src = read_source(self.spark, self.folder, "lr_contract_leasing", strict=True)
         rows = src if mark is None else src.where(F.col("write_date") > F.lit(mark))
         if self.span is not None:
             # Start from the first write above the mark, so a quiet period longer

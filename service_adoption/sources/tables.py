@@ -40,12 +40,21 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
 
 
 def read_source(spark: SparkSession, folder: str, name: str,
-                schema: T.StructType | None = None) -> DataFrame:
-    """One source table with exactly its declared columns, in declared order."""
+                schema: T.StructType | None = None, strict: bool = False) -> DataFrame:
+    """One source table read under its declared schema.
+
+    ``strict=True`` first compares the stored schema with the declared one and fails
+    on a missing column or a changed type; loads use it. Otherwise the declared
+    schema is handed to the reader, which needs no footer pass: a changed type still
+    fails when the column is read.
+    """
     declared = schema if schema is not None else schemas.SOURCE_SCHEMAS[name]
-    df = spark.read.parquet(source_path(folder, name))
-    check_schema(name, df.schema, declared)
-    return df.select(*[F.col(f.name) for f in declared.fields])
+    path = source_path(folder, name)
+    if strict:
+        df = spark.read.parquet(path)
+        check_schema(name, df.schema, declared)
+        return df.select(*[F.col(f.name) for f in declared.fields])
+    return spark.read.schema(declared).parquet(path)
 
 
 def renamed(df: DataFrame, renames: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -80,17 +89,19 @@ def leases_from_source(lr_contract_leasing: DataFrame) -> DataFrame:
     return renamed(lr_contract_leasing, schemas.LEASE_RENAMES)
 
 
-def read_tables(spark: SparkSession, folder: str, with_lookups: bool = True) -> Tables:
+def read_tables(spark: SparkSession, folder: str, with_lookups: bool = True,
+                strict: bool = False) -> Tables:
     """The working tables from a folder of ``<name>.parquet`` extracts.
 
     ``with_lookups=False`` skips employers and change types, for jobs that must
-    not depend on them.
+    not depend on them; ``strict`` is passed to ``read_source``.
     """
+    def read(name):
+        return read_source(spark, folder, name, strict=strict)
     return Tables(
-        contracts=contracts_from_source(read_source(spark, folder, "lr_contract")),
-        leases=leases_from_source(read_source(spark, folder, "lr_contract_leasing")),
-        packages=read_source(spark, folder, "bike_service_configuration").select("id", "name"),
-        partners=(read_source(spark, folder, "res_partner").select("id", "name")
-                  if with_lookups else None),
-        change_types=read_source(spark, folder, "elv_change_type") if with_lookups else None,
+        contracts=contracts_from_source(read("lr_contract")),
+        leases=leases_from_source(read("lr_contract_leasing")),
+        packages=read("bike_service_configuration").select("id", "name"),
+        partners=read("res_partner").select("id", "name") if with_lookups else None,
+        change_types=read("elv_change_type") if with_lookups else None,
     )
