@@ -35,9 +35,18 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def rows_without_reference(df: DataFrame, fk: str, ref: DataFrame, ref_key: str) -> DataFrame:
-    """Rows of ``df`` whose ``fk`` is NULL or matches no ``ref_key`` of ``ref``."""
-    keys = ref.select(F.col(ref_key).alias("_ref_key")).where(F.col("_ref_key").isNotNull())
-    return df.join(keys, df[fk] == keys["_ref_key"], "left_anti")
+    """Rows of ``df`` whose ``fk`` is NULL or matches no ``ref_key`` of ``ref``.
+
+    The distinct references are checked first (a map-side combined aggregate of one
+    column), and only the unknown ones are matched back to the rows; adaptive
+    execution broadcasts that set when it is small, so rows of a heavily referenced
+    key are never shuffled at all.
+    """
+    known = ref.select(F.col(ref_key).alias("_ref")).where(F.col("_ref").isNotNull())
+    used = df.select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
+    unknown = used.join(known, used["_fk"] == known["_ref"], "left_anti")
+    unmatched = df.join(unknown, df[fk] == unknown["_fk"], "left_semi")
+    return df.where(F.col(fk).isNull()).unionByName(unmatched)
 
 
 def split_on_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,9 @@
 """Current-offer (2.0) conversion reports.
 
 Contract parts (new contracts by signing month, eligible employees by consent
-month) are plain filtered aggregates. Lease parts come from one monthly aggregate
-of the V2 population; tier names are looked up on the pre-aggregated lease
-counts, so the package table never meets a lease row.
+month) are plain filtered aggregates. Lease parts come from one aggregate of the
+V2 population per (start month, package, optional); tier names are looked up on
+that aggregate, so the package table never meets a lease row.
 """
 
 from __future__ import annotations
@@ -105,15 +105,19 @@ def v2_monthly(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
     leases / leases_opt count current or no-package leases; the tier columns and
     no_service count all V2 leases by package name; ``opt_rows`` counts V2 leases
-    under optional-service contracts. Package names are joined onto the
-    pre-aggregated counts, never onto lease rows.
+    under optional-service contracts. Counts are first reduced to one row per
+    (month, package, optional), at most months x packages x 2 rows, and only that
+    frame meets the package table, whatever join strategy Spark picks for it.
     """
     counts = v2_lease_counts(
         t, cfg, keys={"month": dates.month_start("start_date"), "package_id": F.col("package_id")},
         contract_cols=("is_mandatory",))
-    opt = P.service_optional()
+    per_package = (counts.groupBy("month", "package_id",
+                                  F.coalesce(P.service_optional(), F.lit(False)).alias("opt"))
+                   .agg(F.sum("n").alias("n")))
+    opt = F.col("opt")
     no_pkg = F.col("package_id").isNull()
-    return (with_package_names(counts, t.packages)
+    return (with_package_names(per_package, t.packages)
             .groupBy("month")
             .agg(P.count_where(P.current_or_no_package(cfg)).alias("leases"),
                  P.count_where(opt & P.current_or_no_package(cfg)).alias("leases_opt"),

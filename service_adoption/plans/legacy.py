@@ -126,7 +126,7 @@ def legacy_packages_by_instant(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     counts = _legacy_package_counts(
         t, cfg, {"created_at": F.col("created_at"), "package_id": F.col("package_id")})
     per_instant = counts.groupBy("package_id", "created_at").agg(F.sum("n").alias("leases"))
-    return (with_package_names(per_instant, t.packages)
+    return (with_package_names(per_instant, t.packages, only_ids=cfg.legacy_packages)
             .select(dates.month_start("created_at").alias("month"), "leases", "package_id",
                     "package_name"))
 

@@ -89,13 +89,19 @@ def v2_lease_counts(t: Tables, cfg: Config, keys: dict[str, Column],
         contract_cols=contract_cols)
 
 
-def with_package_names(counts: DataFrame, packages: DataFrame) -> DataFrame:
+def with_package_names(counts: DataFrame, packages: DataFrame,
+                       only_ids: tuple[int, ...] | None = None) -> DataFrame:
     """Adds ``package_name`` to rows keyed by ``package_id``; NULL when absent.
 
     Called on aggregated rows, so the lookup joins a frame of at most
-    (groups x packages) rows and never touches lease rows.
+    (groups x packages) rows and never touches lease rows. When the rows can only
+    carry ``only_ids``, the lookup is cut to those ids, a table bounded by their
+    number of (unique) ids, and broadcast; rows keyed by few package ids then never
+    meet in a shuffle on that key.
     """
     names = packages.select(F.col("id").alias("package_id"), F.col("name").alias("package_name"))
+    if only_ids is not None:
+        names = F.broadcast(names.where(F.col("package_id").isin(*only_ids)))
     return counts.join(names, "package_id", "left")
 
 

@@ -9,6 +9,7 @@ from service_adoption.config import DEFAULT, Config
 from service_adoption.functions import dates
 from service_adoption.functions import predicates as P
 from service_adoption.operators.keys import duplicate_keys, rows_without_reference
+from service_adoption.plans.populations import with_package_names
 from service_adoption.sources.tables import Tables
 
 
@@ -16,27 +17,29 @@ def legacy_package_audit(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Live gated current-offer leases that still hold a legacy package and were not
     created on the service start day, with employer, dates and elapsed times.
 
-    One row per lease, so lease rows do meet the contract join here; only leases
-    with a legacy package take part, and adaptive execution splits a skewed
-    contract's partition if the contract side is too large to broadcast.
+    One row per lease, so lease rows do meet a join here: contracts are joined to
+    their employers first, so the lease rows are shuffled once, on the contract id,
+    where adaptive execution splits a hot contract's partition when the contract
+    side is too large to broadcast. Package names come from a broadcast lookup cut
+    to the legacy ids. Leases here have no change type by definition, so both
+    change-type columns are NULL without a lookup.
     """
     leases = (t.leases.where(P.live_lease(cfg) & P.legacy_package(cfg))
-              .select("name", "contract_id", "created_at", "package_id", "change_type_id", "changed"))
-    contracts = (t.contracts.where(F.col("version") == F.lit(cfg.current_version))
-                 .select(F.col("id").alias("contract_id"), "partner_id", "sign_date", "consent_date"))
+              .select("name", "contract_id", "created_at", "package_id", "changed"))
     partners = t.partners.select(F.col("id").alias("partner_id"), F.col("name").alias("partner_name"))
-    packages = t.packages.select(F.col("id").alias("package_id"), F.col("name").alias("package_name"))
-    change_types = t.change_types.select(F.col("id").alias("change_type_id"),
-                                         F.col("name").alias("change_type_name"))
+    contracts = (t.contracts.where(F.col("version") == F.lit(cfg.current_version))
+                 .select(F.col("id").alias("contract_id"), "partner_id", "sign_date", "consent_date")
+                 .join(partners, "partner_id"))
     gate = F.coalesce(F.col("consent_date"), F.lit(cfg.cutover))
     service_start = F.coalesce(F.col("consent_date"), F.col("sign_date"))
-    kept = (leases.join(contracts, "contract_id").join(partners, "partner_id")
+    kept = (leases.join(contracts, "contract_id")
             .where((F.col("created_at") > dates.midnight(gate))
                    & (F.to_date("created_at") != service_start)))
-    return (kept.join(packages, "package_id", "left").join(change_types, "change_type_id", "left")
+    return (with_package_names(kept, t.packages, only_ids=cfg.legacy_packages)
             .select(F.col("name").alias("lease_name"),
-                    "change_type_id", "change_type_name", "changed", "package_name", "partner_name",
-                    "sign_date", "created_at",
+                    F.lit(None).cast("bigint").alias("change_type_id"),
+                    F.lit(None).cast("string").alias("change_type_name"),
+                    "changed", "package_name", "partner_name", "sign_date", "created_at",
                     dates.whole_seconds_between(F.col("sign_date"), F.col("created_at"))
                     .alias("seconds_since_signing"),
                     service_start.alias("service_start"),

@@ -144,11 +144,16 @@ class IncrementalLeaseLoad:
         new_mark = new.agg(F.max("write_date")).collect()[0][0]
         if new_mark is None:
             return None
-        merged = new if run == 0 else self.spark.read.parquet(
-            f"{self.target}/data/run={run}").unionByName(new)
-        latest = latest_by_key(merged, "lease_id", ["write_date"],
-                               [c for c in LEASE_COLUMNS if c != "lease_id"])
-        write_table(latest.select(*LEASE_COLUMNS, "write_date"), f"{self.target}/data/run={run + 1}")
+        latest = latest_by_key(new, "lease_id", ["write_date"],
+                               [c for c in LEASE_COLUMNS if c != "lease_id"]).select(*LEASE_COLUMNS,
+                                                                                     "write_date")
+        if run > 0:
+            # Rows above the mark are newer than anything kept, so they replace their
+            # ids outright; only the new ids are shuffled or broadcast for the match.
+            prev = self.spark.read.parquet(f"{self.target}/data/run={run}")
+            ids = latest.select(F.col("lease_id").alias("_id"))
+            latest = prev.join(ids, prev["lease_id"] == ids["_id"], "left_anti").unionByName(latest)
+        write_table(latest, f"{self.target}/data/run={run + 1}")
         return run + 1, new_mark
 
     def commit(self, run: int, mark: dt.datetime) -> None:
