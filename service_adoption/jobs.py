@@ -318,7 +318,7 @@ def load_lookups(spark, folder):
     return loading.load_lookups(spark, folder, new_run_folder(spark, "load_lookups"))
 
 
-def incremental_lease_load(spark, folder, span: dt.timedelta = dt.timedelta(days=120)):
+def incremental_lease_load(spark, folder, span: dt.timedelta = dt.timedelta(days=180)):
     """Catches up in runs of at most ``span`` of write time each."""
     return loading.incremental_lease_load(spark, folder, new_run_folder(spark, "incremental_lease_load"),
                                           span)
