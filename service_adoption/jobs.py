@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from service_adoption.config import DEFAULT, Config
 from service_adoption.plans import (
-    changefeed, concentration, current, legacy, quality, rates, rollout)
+    changefeed, concentration, current, employers, legacy, quality, rates, rollout)
 from service_adoption.session import new_run_folder, work_root
 from service_adoption.sources import loading, sinks
 from service_adoption.sources.tables import read_source, read_tables
@@ -238,6 +238,16 @@ def contract_size_quantiles_approx(spark, folder, cfg=DEFAULT):
     return concentration.contract_size_quantiles_approx(read_tables(spark, folder), cfg)
 
 
+# Employers -------------------------------------------------------------------------------
+
+def employer_migration_status(spark, folder, cfg=DEFAULT):
+    return employers.employer_migration_status(read_tables(spark, folder), cfg)
+
+
+def booking_rate_by_size_band(spark, folder, cfg=DEFAULT):
+    return employers.booking_rate_by_size_band(read_tables(spark, folder), cfg)
+
+
 # Data quality ----------------------------------------------------------------------------
 
 def legacy_package_audit(spark, folder, cfg=DEFAULT):

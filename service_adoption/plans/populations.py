@@ -112,3 +112,27 @@ def tier_sums(cfg: Config, cond: Column | None = None, suffix: str = "") -> list
         hit = P.tier_hit(phrase)
         out.append(P.count_where(hit if cond is None else (cond & hit)).alias(name + suffix))
     return out
+
+
+def _gated_rows(t: Tables, cfg: Config, lease_where: Column, contract_where: Column) -> DataFrame:
+    contracts = t.contracts.where(contract_where).select(
+        F.col("id").alias("contract_id"), "partner_id", "sign_date", "version", "consent_date",
+        "consent_option", "is_mandatory", "employee_count", "state_id")
+    boundary = F.coalesce(F.col("consent_date"), F.lit(cfg.cutover))
+    return (t.leases.where(lease_where).join(contracts, "contract_id")
+            .where(F.col("created_at") > dates.midnight(boundary)))
+
+
+def v1_leases(t: Tables, cfg: Config) -> DataFrame:
+    """The legacy population as rows: lease columns with their contract's columns.
+
+    For ad-hoc questions (extra filters, other groupings); the reports use the
+    pre-aggregated ``v1_lease_counts`` instead, which never joins lease rows.
+    """
+    return _gated_rows(t, cfg, P.live_lease(cfg) & (F.col("start_date") > F.lit(cfg.cutover)),
+                       F.col("version") == F.lit(cfg.legacy_version))
+
+
+def v2_leases(t: Tables, cfg: Config) -> DataFrame:
+    """The current population as rows; see ``v1_leases``."""
+    return _gated_rows(t, cfg, P.live_lease(cfg), F.col("version") == F.lit(cfg.current_version))
