@@ -31,26 +31,33 @@ def _per_contract(counts: DataFrame, name: str) -> DataFrame:
 def employer_migration_status(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Per employer on file with at least one contract: its contracts by offer version,
     opted-out contracts, entitled employees overall and under the current offer, and
-    the legacy (V1) and current (V2) population leases under its contracts."""
+    the legacy (V1) and current (V2) population leases under its contracts.
+
+    Contracts are reduced per employer before the employer names are joined, so an
+    employer with many contracts meets the join as one row.
+    """
     v1 = _per_contract(v1_lease_counts(t, cfg, keys={}), "v1_leases")
     v2 = _per_contract(v2_lease_counts(t, cfg, keys={}), "v2_leases")
-    partners = t.partners.select(F.col("id").alias("partner_id"), F.col("name").alias("partner_name"))
-    contracts = (t.contracts.select(F.col("id").alias("contract_id"), "partner_id", "version",
-                                    "consent_option", "employee_count")
-                 .join(v1, "contract_id", "left").join(v2, "contract_id", "left"))
     current = F.col("version") == F.lit(cfg.current_version)
-    return (contracts.join(partners, "partner_id")
-            .groupBy("partner_id", "partner_name")
-            .agg(F.count(F.lit(1)).alias("contracts"),
-                 P.count_where(F.col("version") == F.lit(cfg.legacy_version), F.lit(1))
-                 .alias("legacy_contracts"),
-                 P.count_where(current, F.lit(1)).alias("current_contracts"),
-                 P.count_where(F.col("consent_option") == F.lit(cfg.opt_out_value), F.lit(1))
-                 .alias("opted_out_contracts"),
-                 F.sum("employee_count").alias("employees"),
-                 F.sum(F.when(current, F.col("employee_count"))).alias("current_employees"),
-                 F.coalesce(F.sum("v1_leases"), F.lit(0)).cast("bigint").alias("v1_leases"),
-                 F.coalesce(F.sum("v2_leases"), F.lit(0)).cast("bigint").alias("v2_leases")))
+    per_employer = (t.contracts.where(F.col("partner_id").isNotNull())
+                    .select(F.col("id").alias("contract_id"), "partner_id", "version",
+                            "consent_option", "employee_count")
+                    .join(v1, "contract_id", "left").join(v2, "contract_id", "left")
+                    .groupBy("partner_id")
+                    .agg(F.count(F.lit(1)).alias("contracts"),
+                         P.count_where(F.col("version") == F.lit(cfg.legacy_version), F.lit(1))
+                         .alias("legacy_contracts"),
+                         P.count_where(current, F.lit(1)).alias("current_contracts"),
+                         P.count_where(F.col("consent_option") == F.lit(cfg.opt_out_value), F.lit(1))
+                         .alias("opted_out_contracts"),
+                         F.sum("employee_count").alias("employees"),
+                         F.sum(F.when(current, F.col("employee_count"))).alias("current_employees"),
+                         F.coalesce(F.sum("v1_leases"), F.lit(0)).cast("bigint").alias("v1_leases"),
+                         F.coalesce(F.sum("v2_leases"), F.lit(0)).cast("bigint").alias("v2_leases")))
+    partners = t.partners.select(F.col("id").alias("partner_id"), F.col("name").alias("partner_name"))
+    return (per_employer.join(partners, "partner_id")
+            .select("partner_id", "partner_name", "contracts", "legacy_contracts", "current_contracts",
+                    "opted_out_contracts", "employees", "current_employees", "v1_leases", "v2_leases"))
 
 
 def booking_rate_by_size_band(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
