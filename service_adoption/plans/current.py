@@ -183,8 +183,9 @@ def leases_without_service(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 
 def leases_without_service_naive(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    """The worksheet's first count of leases without service, flaws kept: contracts
-    without a consent date drop out, and changed leases are not excluded."""
+    """The rough count of leases without service that earlier dashboard figures used,
+    kept for comparison: contracts without a consent date drop out, and changed
+    leases are not excluded."""
     counts = contract_lease_counts(
         t, cfg, keys={},
         lease_where=F.col("state").isin(*cfg.live_lease_states) & F.col("package_id").isNull(),
@@ -286,9 +287,9 @@ def current_conversion_aligned(t: Tables, cfg: Config = DEFAULT,
 
 def current_conversion_dataset(t: Tables, cfg: Config = DEFAULT,
                                lease: DataFrame | None = None) -> DataFrame:
-    """The parts combined exactly as the dashboard's source report chains them.
+    """The parts combined by the dashboard's chain of full outer joins.
 
-    The report full-outer-joins the parts by plain equality (NULL never matches):
+    The chain joins the parts by plain equality (NULL never matches):
     B on A's month, C on the first non-NULL month of A and B, D on that of A, B, C,
     E on that of A, B, and F on that of A, B, E, and shows A's month only. Since
     every part has at most one row per month, the chain's rows follow from which
