@@ -1,6 +1,6 @@
 """Streaming jobs end equal to their batch counterparts after a stop and restart.
 
-The test lands a source table as several files in two rounds and runs each job
+The test lands a source table as several files in two parts and runs each job
 twice on one checkpoint, then compares the maintained table with the batch job.
 """
 
@@ -21,7 +21,7 @@ from tests.oracle import rows_of
 CHUNKS = 4
 
 
-def land_in_two_rounds(df, landing, start, order_col=None):
+def land_in_two_parts(df, landing, start, order_col=None):
     key = F.col(order_col) if order_col else F.xxhash64(*df.columns)
     chunked = df.withColumn("_chunk", F.ntile(CHUNKS).over(Window.orderBy(key)))
     for half in (range(1, CHUNKS // 2 + 1), range(CHUNKS // 2 + 1, CHUNKS + 1)):
@@ -42,7 +42,7 @@ def test_legacy_conversion_stream_equals_batch(spark, scratch, folder):
     src = data_folder(folder)
     contracts = contracts_from_source(read_source(spark, src, "lr_contract"))
     leases = read_source(spark, src, "lr_contract_leasing")
-    land_in_two_rounds(leases, f"{scratch}/landing", lambda: conversion.start_legacy_conversion(
+    land_in_two_parts(leases, f"{scratch}/landing", lambda: conversion.start_legacy_conversion(
         spark, f"{scratch}/landing", contracts, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1))
     same(conversion.legacy_conversion_result(spark, f"{scratch}/out"),
          legacy.legacy_conversion_dataset(read_tables(spark, src)))
@@ -52,7 +52,7 @@ def test_current_conversion_stream_equals_batch(spark, scratch):
     src = data_folder("odd")
     t = read_tables(spark, src)
     leases = read_source(spark, src, "lr_contract_leasing")
-    land_in_two_rounds(leases, f"{scratch}/landing", lambda: conversion.start_current_conversion(
+    land_in_two_parts(leases, f"{scratch}/landing", lambda: conversion.start_current_conversion(
         spark, f"{scratch}/landing", t.contracts, t.packages, f"{scratch}/out", f"{scratch}/ck",
         files_per_batch=1))
     same(conversion.current_conversion_result(spark, f"{scratch}/out", t.contracts, t.packages),
@@ -63,7 +63,7 @@ def test_contract_upsert_stream_equals_batch_merge(spark, scratch):
     src = data_folder("odd")
     base = read_source(spark, src, "lr_contract")
     feed = read_source(spark, src, "contract_changes")
-    land_in_two_rounds(feed, f"{scratch}/landing", lambda: upserts.start_contract_upsert(
+    land_in_two_parts(feed, f"{scratch}/landing", lambda: upserts.start_contract_upsert(
         spark, f"{scratch}/landing", base, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1),
         order_col="received_at")
     same(upserts.contract_upsert_result(spark, f"{scratch}/out", base),
@@ -74,7 +74,7 @@ def test_lease_state_stream_equals_batch_update(spark, scratch):
     src = data_folder("odd")
     base = read_source(spark, src, "lr_contract_leasing")
     feed = read_source(spark, src, "leasing_events")
-    land_in_two_rounds(feed, f"{scratch}/landing", lambda: upserts.start_lease_state(
+    land_in_two_parts(feed, f"{scratch}/landing", lambda: upserts.start_lease_state(
         spark, f"{scratch}/landing", base, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1),
         order_col="received_at")
     same(upserts.lease_state_result(spark, f"{scratch}/out", base),
@@ -84,7 +84,7 @@ def test_lease_state_stream_equals_batch_update(spark, scratch):
 def test_event_daily_counts_each_on_time_event_once(spark, scratch):
     src = data_folder("odd")
     feed = read_source(spark, src, "leasing_events")
-    land_in_two_rounds(feed, f"{scratch}/landing", lambda: events.start_event_daily(
+    land_in_two_parts(feed, f"{scratch}/landing", lambda: events.start_event_daily(
         spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/late", f"{scratch}/ck",
         files_per_batch=1), order_col="received_at")
     got = events.event_daily_result(spark, f"{scratch}/out")
@@ -106,7 +106,7 @@ def test_replayed_batch_rewrites_the_same_version(spark, scratch):
     def start():
         return conversion.start_legacy_conversion(
             spark, f"{scratch}/landing", contracts, f"{scratch}/out", f"{scratch}/ck")
-    land_in_two_rounds(leases, f"{scratch}/landing", start)
+    land_in_two_parts(leases, f"{scratch}/landing", start)
     before = rows_of(conversion.legacy_conversion_result(spark, f"{scratch}/out").collect())
     start().awaitTermination()
     after = rows_of(conversion.legacy_conversion_result(spark, f"{scratch}/out").collect())
