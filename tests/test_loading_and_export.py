@@ -98,3 +98,11 @@ def test_dashboard_refresh_is_all_or_nothing(spark, scratch):
         jobs.dashboard_refresh(spark, missing, out)
     for name, n in first.items():
         assert sinks.read_published(spark, out, name).count() == n
+
+
+def test_export_writes_iso_dates_and_empty_nulls(spark, scratch):
+    from tests.fixture_tables import fixture_tables
+    df = legacy.legacy_conversion_dataset(fixture_tables(spark))
+    sinks.export_csv(df, f"{scratch}/fixture_export")
+    lines = [r[0] for r in spark.read.text(f"{scratch}/fixture_export").collect()]
+    assert lines == [",".join(df.columns), "2025-07-01,3,3,2,0,1,2,0,1", "2025-08-01,1,,0,1,0,,,"]
