@@ -312,6 +312,10 @@ def lease_state_upsert(spark, folder):
     return _written(spark, updated, "lease_state_upsert")
 
 
+def lease_state_transitions(spark, folder):
+    return changefeed.lease_state_transitions(read_source(spark, folder, "leasing_events"))
+
+
 # Loading -------------------------------------------------------------------------------
 
 def load_contracts(spark, folder):

@@ -46,3 +46,26 @@ def next_time_by_key(df: DataFrame, key: str, ts: str, out: str) -> DataFrame:
     return (rows.join(days, [key, day])
             .withColumn(out, F.coalesce("_next_same_day", "_next_day_first"))
             .drop(day, "_next_same_day", "_next_day_first"))
+
+
+def previous_value_by_key(df: DataFrame, key: str, ts: str, tiebreak: str, value: str,
+                          out: str) -> DataFrame:
+    """Adds ``out``: ``value`` of the same key's row just before this one in
+    (``ts``, ``tiebreak``) order, NULL for a key's first row.
+
+    As in ``next_time_by_key``, windows run per (key, day) and over per-day last
+    values, never over all rows of one key.
+    """
+    day = "_day"
+    order = F.struct(F.col(ts), F.col(tiebreak))
+    rows = df.withColumn(day, F.to_date(ts))
+    within = Window.partitionBy(key, day).orderBy(ts, tiebreak)
+    rows = (rows.withColumn("_prev_same_day", F.lag(value).over(within))
+            .withColumn("_first_of_day", F.row_number().over(within) == 1))
+    days = rows.groupBy(key, day).agg(F.max_by(F.col(value), order).alias("_last"))
+    across = Window.partitionBy(key).orderBy(day)
+    days = days.select(key, day, F.lag("_last").over(across).alias("_prev_day_last"))
+    return (rows.join(days, [key, day])
+            .withColumn(out, F.when(F.col("_first_of_day"), F.col("_prev_day_last"))
+                        .otherwise(F.col("_prev_same_day")))
+            .drop(day, "_prev_same_day", "_first_of_day", "_prev_day_last"))

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from service_adoption.functions import dates
 from service_adoption.operators.history import (
-    earliest_by_key, latest_by_key, latest_where, next_time_by_key)
+    earliest_by_key, latest_by_key, latest_where, next_time_by_key, previous_value_by_key)
 from service_adoption.sources import schemas
 
 CONTRACT_IMAGE = [f.name for f in schemas.LR_CONTRACT.fields if f.name not in ("id", "write_date")]
@@ -127,3 +128,16 @@ def apply_lease_events(base: DataFrame, summary: DataFrame) -> DataFrame:
 
 def lease_state_upsert(base: DataFrame, events: DataFrame) -> DataFrame:
     return apply_lease_events(base, lease_event_summary(events))
+
+
+def lease_state_transitions(events: DataFrame) -> DataFrame:
+    """Lease state changes per month of the event: for every event that carries a
+    state, the lease's previous state (NULL for its first state event) and the new
+    one, in event-time order with the event id breaking ties. Each event counts
+    once, whatever its redeliveries."""
+    states = (lease_event_dedup(events).where(F.col("state").isNotNull())
+              .select("lease_id", "event_id", "event_time", "state"))
+    steps = previous_value_by_key(states, "lease_id", "event_time", "event_id", "state", "from_state")
+    return (steps.groupBy(dates.month_start("event_time").alias("month"), "from_state",
+                          F.col("state").alias("to_state"))
+            .agg(F.count(F.lit(1)).alias("transitions")))

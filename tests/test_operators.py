@@ -56,3 +56,18 @@ def test_key_checks_on_repeated_and_null_keys(spark):
     ref = spark.createDataFrame([(1,), (3,)], "id long")
     assert sorted((r.id for r in rows_without_reference(df, "id", ref, "id").collect()),
                   key=lambda x: (x is None, x)) == [2, 2, None, None]
+
+
+def test_previous_value_by_key_matches_brute_force(spark):
+    from service_adoption.operators.history import previous_value_by_key
+    rnd = random.Random(11)
+    base = dt.datetime(2025, 3, 1)
+    rows = [(rnd.randint(1, 4), i, base + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 4)),
+             rnd.choice("abc")) for i in range(250)]
+    # Ties in time on purpose: the id orders them.
+    rows += [(1, 1000, rows[0][2], "z"), (1, 1001, rows[0][2], "y")]
+    df = spark.createDataFrame(rows, "k long, id long, ts timestamp_ntz, v string")
+    got = {r.id: r.prev for r in previous_value_by_key(df, "k", "ts", "id", "v", "prev").collect()}
+    for k, i, ts, _ in rows:
+        earlier = sorted((t, j, v) for kk, j, t, v in rows if kk == k and (t, j) < (ts, i))
+        assert got[i] == (earlier[-1][2] if earlier else None)
