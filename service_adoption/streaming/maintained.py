@@ -36,13 +36,6 @@ def add_counts(prev: DataFrame | None, delta: DataFrame, keys: list[str],
     return both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def replace_rows(prev: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
-    """``prev`` with the rows of every key in ``fresh`` replaced by ``fresh``'s."""
-    touched = fresh.select(F.col(key).alias("_touched"))
-    kept = prev.join(touched, prev[key] == touched["_touched"], "left_anti")
-    return kept.unionByName(fresh.select(*prev.columns))
-
-
 def run_into_table(stream: DataFrame, table: VersionedTable, checkpoint: str,
                    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                    output_mode: str = "append") -> StreamingQuery:

@@ -3,10 +3,11 @@
 The per-key reduction of the batch jobs (the winning contract change, the latest
 lease events) runs as a streaming aggregation, so Spark's state store holds one
 row per key, deletes included, and emits the new value of every key a batch
-touched. Each batch then rebuilds only those keys from the static base table and
-replaces them in the maintained table. Since every emitted value is the
-reduction over all input so far, the final table equals the batch merge
-whatever the batch split, replays or restarts.
+touched. Each batch rebuilds only those keys from the static base table and
+writes them, with delete markers, to a change log read together with the base
+table, so a batch writes in proportion to the keys it touched. Since every
+emitted value is the reduction over all input so far, the final table equals the
+batch merge whatever the batch split, replays or restarts.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from service_adoption.plans import changefeed
 from service_adoption.sources import schemas
-from service_adoption.sources.sinks import VersionedTable
-from service_adoption.streaming.maintained import file_stream, replace_rows, run_into_table
+from service_adoption.sources.sinks import ChangeLogTable
+from service_adoption.streaming.maintained import file_stream
 
 
 def _keys_of(base: DataFrame, base_key: str, touched: DataFrame, key: str) -> DataFrame:
@@ -31,24 +32,20 @@ def start_contract_upsert(spark: SparkSession, landing: str, base: DataFrame, ou
     """Maintain the contract table under ``out`` from change files in ``landing``."""
     changes = file_stream(spark, landing, schemas.CONTRACT_CHANGES, files_per_batch)
     winners = changefeed.winning_changes(changes)
+    log = ChangeLogTable(spark, out, "id")
 
-    def merge(prev, touched):
-        current = base if prev is None else prev
+    def each_batch(touched: DataFrame, batch_id: int) -> None:
         fresh = changefeed.apply_contract_changes(_keys_of(base, "id", touched, "contract_id"),
                                                   touched)
-        # Ids a batch touched are rebuilt from the base row and their winner; a
-        # winning delete leaves no fresh row, which removes the id.
+        # A touched id without a fresh row was removed by a winning delete.
         ids = touched.select(F.col("contract_id").alias("id"))
-        kept = current.join(ids, "id", "left_anti")
-        return kept.unionByName(fresh.select(*current.columns))
+        log.write(batch_id, fresh, ids.join(fresh.select("id"), "id", "left_anti"))
 
-    return run_into_table(winners, VersionedTable(spark, out), checkpoint, merge,
-                          output_mode="update")
+    return _run(winners, each_batch, checkpoint)
 
 
 def contract_upsert_result(spark: SparkSession, out: str, base: DataFrame) -> DataFrame:
-    table = VersionedTable(spark, out).read()
-    return base if table is None else table
+    return ChangeLogTable(spark, out, "id").read(base)
 
 
 def initial_lease_state(base: DataFrame) -> DataFrame:
@@ -61,16 +58,19 @@ def start_lease_state(spark: SparkSession, landing: str, base: DataFrame, out: s
     """Maintain the lease state table under ``out`` from event files in ``landing``."""
     events = file_stream(spark, landing, schemas.LEASING_EVENTS, files_per_batch)
     summary = changefeed.lease_event_summary(events)
+    log = ChangeLogTable(spark, out, "lease_id")
 
-    def merge(prev, touched):
-        current = initial_lease_state(base) if prev is None else prev
-        fresh = changefeed.apply_lease_events(_keys_of(base, "id", touched, "lease_id"), touched)
-        return replace_rows(current, fresh, "lease_id")
+    def each_batch(touched: DataFrame, batch_id: int) -> None:
+        log.write(batch_id, changefeed.apply_lease_events(
+            _keys_of(base, "id", touched, "lease_id"), touched))
 
-    return run_into_table(summary, VersionedTable(spark, out), checkpoint, merge,
-                          output_mode="update")
+    return _run(summary, each_batch, checkpoint)
 
 
 def lease_state_result(spark: SparkSession, out: str, base: DataFrame) -> DataFrame:
-    table = VersionedTable(spark, out).read()
-    return initial_lease_state(base) if table is None else table
+    return ChangeLogTable(spark, out, "lease_id").read(initial_lease_state(base))
+
+
+def _run(stream: DataFrame, each_batch, checkpoint: str) -> StreamingQuery:
+    return (stream.writeStream.outputMode("update").foreachBatch(each_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
