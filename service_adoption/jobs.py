@@ -248,6 +248,10 @@ def booking_rate_by_size_band(spark, folder, cfg=DEFAULT):
     return employers.booking_rate_by_size_band(read_tables(spark, folder), cfg)
 
 
+def time_to_first_lease(spark, folder, cfg=DEFAULT):
+    return employers.time_to_first_lease(read_tables(spark, folder), cfg)
+
+
 # Data quality ----------------------------------------------------------------------------
 
 def legacy_package_audit(spark, folder, cfg=DEFAULT):

@@ -73,3 +73,22 @@ def booking_rate_by_size_band(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     return per_band.select(
         "size_band", "contracts", "leases", "with_package",
         F.when(F.col("leases") != 0, F.col("with_package") / F.col("leases")).alias("rate"))
+
+
+def time_to_first_lease(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """Per consent month of current-offer contracts: how many have a current-population
+    lease, the mean number of days from consent to their first one, and how many had
+    it within 30 and within 90 days."""
+    first = (v2_lease_counts(t, cfg, keys={}).groupBy("contract_id")
+             .agg(F.min("created_day").alias("first_day")))
+    consented = (t.contracts.where((F.col("version") == F.lit(cfg.current_version))
+                                   & F.col("consent_date").isNotNull())
+                 .select(F.col("id").alias("contract_id"), "consent_date"))
+    days = F.datediff(F.col("first_day"), F.col("consent_date"))
+    return (consented.join(first, "contract_id", "left")
+            .groupBy(F.trunc("consent_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("contracts"),
+                 F.count("first_day").alias("contracts_with_lease"),
+                 F.avg(days).alias("avg_days_to_first_lease"),
+                 P.count_where(days <= 30, F.lit(1)).alias("within_30_days"),
+                 P.count_where(days <= 90, F.lit(1)).alias("within_90_days")))
