@@ -3,10 +3,12 @@
 An event is on time when its earliest delivery arrives within ``allowed_lateness``
 of the event. Any on-time delivery implies the earliest one is on time too, so the
 on-time events are exactly the distinct event ids among on-time deliveries: the
-stream keeps only those, drops repeated ids with Spark's streaming deduplication
-state, and counts per (event day, type). The result is therefore independent of
-arrival order, batch boundaries and restarts. Late deliveries go, once per id, to
-a separate table.
+stream keeps only those and drops repeated ids with Spark's streaming
+deduplication state. Each batch therefore holds events never counted before; it
+appends their ids to the counted-event table and adds their per-day counts to the
+daily table. The result is independent of arrival order, batch boundaries and
+restarts. A second stream sets late deliveries aside once per id; read through
+``late_events_result`` they are exactly the events that were never on time.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from service_adoption.config import DEFAULT, Config
 from service_adoption.sources import schemas
 from service_adoption.sources.sinks import VersionedTable
-from service_adoption.streaming.maintained import file_stream, run_into_table
+from service_adoption.streaming.maintained import add_counts, file_stream
 
 KEYS = ["event_date", "event_type"]
 
@@ -32,23 +34,22 @@ def _late(cfg: Config):
 def start_event_daily(spark: SparkSession, landing: str, out: str, late_out: str,
                       checkpoint: str, cfg: Config = DEFAULT,
                       files_per_batch: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the counting query and the late-event query; both run to the end of the
-    input present at start."""
+    """Start the counting query and the late-delivery query; both run to the end of
+    the input present at start. Counted event ids go to ``<out>/counted``."""
     events = file_stream(spark, landing, schemas.LEASING_EVENTS, files_per_batch)
     late = _late(cfg)
-    counts = (events.where(~late).dropDuplicates(["event_id"])
-              .groupBy(F.to_date("event_time").alias("event_date"), "event_type")
-              .agg(F.count(F.lit(1)).alias("events")))
-
-    def merge(prev, batch):
-        # The state emits the new total of every touched day and type.
-        if prev is None:
-            return batch.select(*KEYS, "events")
-        both = prev.unionByName(batch.select(*KEYS, "events"))
-        return both.groupBy(*KEYS).agg(F.max("events").alias("events"))
-
-    counting = run_into_table(counts, VersionedTable(spark, out), f"{checkpoint}/counts", merge,
-                              output_mode="update")
+    first_on_time = (events.where(~late).dropDuplicates(["event_id"])
+                     .select("event_id", F.to_date("event_time").alias("event_date"), "event_type"))
+    daily = VersionedTable(spark, out)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/counted/b={batch_id}")
+        delta = batch.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("events"))
+        daily.write(batch_id, add_counts(daily.read(before=batch_id), delta, KEYS, ["events"]))
+
+    counting = (first_on_time.writeStream.outputMode("append").foreachBatch(each_batch)
+                .option("checkpointLocation", f"{checkpoint}/counts")
+                .trigger(availableNow=True).start())
     late_rows = (events.where(late).dropDuplicates(["event_id"]).writeStream
                  .format("parquet").option("path", late_out)
                  .option("checkpointLocation", f"{checkpoint}/late")
@@ -58,3 +59,14 @@ def start_event_daily(spark: SparkSession, landing: str, out: str, late_out: str
 
 def event_daily_result(spark: SparkSession, out: str) -> DataFrame:
     return VersionedTable(spark, out).read().select(*KEYS, "events")
+
+
+def late_events_result(spark: SparkSession, out: str, late_out: str) -> DataFrame:
+    """Late deliveries of events that no on-time delivery counted, one row per event."""
+    last = VersionedTable(spark, out).latest()
+    late = spark.read.schema(schemas.LEASING_EVENTS).parquet(late_out)
+    if last is None:
+        return late
+    counted = (spark.read.parquet(f"{out}/counted").where(F.col("b") <= F.lit(last))
+               .select(F.col("event_id").alias("_counted")))
+    return late.join(counted, late["event_id"] == counted["_counted"], "left_anti")

@@ -94,8 +94,10 @@ def test_event_daily_counts_each_on_time_event_once(spark, scratch):
     expected = (on_time.groupBy(F.to_date("event_time").alias("event_date"), "event_type")
                 .agg(F.count(F.lit(1)).alias("events")))
     same(got, expected)
-    late = spark.read.parquet(f"{scratch}/late")
-    assert late.count() == late.select("event_id").distinct().count() > 0
+    late = events.late_events_result(spark, f"{scratch}/out", f"{scratch}/late")
+    expected_late = first.where(F.col("received_at") > F.col("event_time") + F.expr("INTERVAL 3 DAYS"))
+    assert sorted(r.event_id for r in late.collect()) == sorted(
+        r.event_id for r in expected_late.collect())
 
 
 def test_replayed_batch_rewrites_the_same_version(spark, scratch):
