@@ -111,37 +111,27 @@ class VersionedTable:
 
 
 class ChangeLogTable:
-    """A keyed table kept as a base table plus per-batch change files.
-
-    Batch n writes only the rows it changed, with a ``_deleted`` flag for removed
-    keys, to ``changes/b=<n>``, then ``commits/v<n>``. Reading takes, per key, the
-    change of the newest committed batch and falls back to the base row for keys
-    never changed, so a batch costs writes in proportion to the keys it touched,
-    and a replayed batch rewrites its own files with the same rows.
-    """
+    """Per-batch rows of a keyed table: batch n writes only the keys it changed to
+    ``changes/b=<n>``, then ``commits/v<n>``. ``newest`` gives, per key, the row of
+    the newest committed batch, so a batch writes in proportion to the keys it
+    touched and a replayed batch rewrites its own files with the same rows."""
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self.spark, self.path, self.key = spark, path.rstrip("/"), key
         self.commits = VersionedTable(spark, path)
 
-    def write(self, batch_id: int, upserts: DataFrame, deleted_keys: DataFrame | None = None) -> None:
-        rows = upserts.withColumn("_deleted", F.lit(False))
-        if deleted_keys is not None:
-            rows = rows.unionByName(deleted_keys.withColumn("_deleted", F.lit(True)),
-                                    allowMissingColumns=True)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch; the argument order is that of ``foreachBatch``."""
         rows.write.mode("overwrite").parquet(f"{self.path}/changes/b={batch_id}")
         (self.spark.createDataFrame([(batch_id,)], COMMIT).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/commits/v{batch_id:012d}"))
 
-    def read(self, base: DataFrame) -> DataFrame:
+    def newest(self) -> DataFrame | None:
         last = self.commits.latest()
         if last is None:
-            return base
-        changes = (self.spark.read.parquet(f"{self.path}/changes")
-                   .where(F.col("b") <= F.lit(last)))
-        cols = [c for c in base.columns if c != self.key]
-        newest = (changes.groupBy(self.key)
-                  .agg(F.max_by(F.struct(*cols, "_deleted"), F.col("b")).alias("_row"))
-                  .select(self.key, "_row.*"))
-        untouched = base.join(newest.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(newest.where(~F.col("_deleted")).select(*base.columns))
+            return None
+        changes = self.spark.read.parquet(f"{self.path}/changes").where(F.col("b") <= F.lit(last))
+        cols = [c for c in changes.columns if c not in (self.key, "b")]
+        return (changes.groupBy(self.key)
+                .agg(F.max_by(F.struct(*cols), F.col("b")).alias("_row"))
+                .select(self.key, "_row.*"))

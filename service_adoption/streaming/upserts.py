@@ -3,9 +3,9 @@
 The per-key reduction of the batch jobs (the winning contract change, the latest
 lease events) runs as a streaming aggregation, so Spark's state store holds one
 row per key, deletes included, and emits the new value of every key a batch
-touched. Each batch rebuilds only those keys from the static base table and
-writes them, with delete markers, to a change log read together with the base
-table, so a batch writes in proportion to the keys it touched. Since every
+touched. Each batch only logs those values, so it neither reads the base table
+nor writes more than the keys it touched; reading the table applies the newest
+logged value per key to the base table with the batch merge itself. Since every
 emitted value is the reduction over all input so far, the final table equals the
 batch merge whatever the batch split, replays or restarts.
 """
@@ -13,7 +13,6 @@ batch merge whatever the batch split, replays or restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from service_adoption.plans import changefeed
@@ -22,55 +21,39 @@ from service_adoption.sources.sinks import ChangeLogTable
 from service_adoption.streaming.maintained import file_stream
 
 
-def _keys_of(base: DataFrame, base_key: str, touched: DataFrame, key: str) -> DataFrame:
-    ids = touched.select(F.col(key).alias("_k"))
-    return base.join(ids, base[base_key] == ids["_k"], "left_semi")
-
-
 def start_contract_upsert(spark: SparkSession, landing: str, base: DataFrame, out: str,
                           checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
-    """Maintain the contract table under ``out`` from change files in ``landing``."""
+    """Maintain the winning change per contract under ``out`` from change files in
+    ``landing``; ``contract_upsert_result`` gives the merged contract table."""
     changes = file_stream(spark, landing, schemas.CONTRACT_CHANGES, files_per_batch)
-    winners = changefeed.winning_changes(changes)
-    log = ChangeLogTable(spark, out, "id")
-
-    def each_batch(touched: DataFrame, batch_id: int) -> None:
-        fresh = changefeed.apply_contract_changes(_keys_of(base, "id", touched, "contract_id"),
-                                                  touched)
-        # A touched id without a fresh row was removed by a winning delete.
-        ids = touched.select(F.col("contract_id").alias("id"))
-        log.write(batch_id, fresh, ids.join(fresh.select("id"), "id", "left_anti"))
-
-    return _run(winners, each_batch, checkpoint)
+    log = ChangeLogTable(spark, out, "contract_id")
+    return _run(changefeed.winning_changes(changes), log, checkpoint)
 
 
 def contract_upsert_result(spark: SparkSession, out: str, base: DataFrame) -> DataFrame:
-    return ChangeLogTable(spark, out, "id").read(base)
-
-
-def initial_lease_state(base: DataFrame) -> DataFrame:
-    return base.select(F.col("id").alias("lease_id"), "state", "service_configuration_id",
-                       F.col("write_date").alias("updated_at"))
+    winners = ChangeLogTable(spark, out, "contract_id").newest()
+    if winners is None:
+        return base
+    return changefeed.apply_contract_changes(base, winners)
 
 
 def start_lease_state(spark: SparkSession, landing: str, base: DataFrame, out: str,
                       checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
-    """Maintain the lease state table under ``out`` from event files in ``landing``."""
+    """Maintain the per-lease event summary under ``out`` from event files in
+    ``landing``; ``lease_state_result`` gives the updated lease table."""
     events = file_stream(spark, landing, schemas.LEASING_EVENTS, files_per_batch)
-    summary = changefeed.lease_event_summary(events)
     log = ChangeLogTable(spark, out, "lease_id")
-
-    def each_batch(touched: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, changefeed.apply_lease_events(
-            _keys_of(base, "id", touched, "lease_id"), touched))
-
-    return _run(summary, each_batch, checkpoint)
+    return _run(changefeed.lease_event_summary(events), log, checkpoint)
 
 
 def lease_state_result(spark: SparkSession, out: str, base: DataFrame) -> DataFrame:
-    return ChangeLogTable(spark, out, "lease_id").read(initial_lease_state(base))
+    summary = ChangeLogTable(spark, out, "lease_id").newest()
+    if summary is None:
+        summary = changefeed.lease_event_summary(base.sparkSession.createDataFrame(
+            [], schemas.LEASING_EVENTS))
+    return changefeed.apply_lease_events(base, summary)
 
 
-def _run(stream: DataFrame, each_batch, checkpoint: str) -> StreamingQuery:
-    return (stream.writeStream.outputMode("update").foreachBatch(each_batch)
+def _run(stream: DataFrame, log: ChangeLogTable, checkpoint: str) -> StreamingQuery:
+    return (stream.writeStream.outputMode("update").foreachBatch(log.write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
