@@ -106,3 +106,24 @@ def test_export_writes_iso_dates_and_empty_nulls(spark, scratch):
     sinks.export_csv(df, f"{scratch}/fixture_export")
     lines = [r[0] for r in spark.read.text(f"{scratch}/fixture_export").collect()]
     assert lines == [",".join(df.columns), "2025-07-01,3,3,2,0,1,2,0,1", "2025-08-01,1,,0,1,0,,,"]
+
+
+def test_versioned_table_ignores_a_version_without_commit(spark, scratch):
+    table = sinks.VersionedTable(spark, f"{scratch}/versions")
+    assert table.read() is None
+    table.write(0, spark.createDataFrame([(1, "a")], "k long, v string"))
+    # A writer stopped after the data but before the commit leaves version 0 current.
+    spark.createDataFrame([(2, "b")], "k long, v string").write.parquet(f"{scratch}/versions/data/version=1")
+    assert table.latest() == 0 and [tuple(r) for r in table.read().collect()] == [(1, "a")]
+    table.write(1, spark.createDataFrame([(3, "c")], "k long, v string"))
+    assert table.latest() == 1 and table.latest(before=1) == 0
+
+
+def test_change_log_keeps_the_newest_row_per_key_and_replays_harmlessly(spark, scratch):
+    log = sinks.ChangeLogTable(spark, f"{scratch}/log", "k")
+    assert log.newest() is None
+    log.write(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0)
+    log.write(spark.createDataFrame([(2, "c")], "k long, v string"), 1)
+    before = sorted(tuple(r) for r in log.newest().collect())
+    log.write(spark.createDataFrame([(2, "c")], "k long, v string"), 1)
+    assert before == sorted(tuple(r) for r in log.newest().collect()) == [(1, "a"), (2, "c")]
