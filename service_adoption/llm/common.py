@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,19 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def once_per_process(make: Callable, *arguments: str) -> object:
+    """``make(*arguments)``, kept for all tasks that this Python process runs.
+
+    This package's functions arrive by value with new globals for each task, so what shall
+    outlive a task, such as a loaded tokenizer, is kept as an entry of ``sys.modules``.
+    """
+    kept = sys.modules.setdefault("_kept_by_process", ModuleType("_kept_by_process")).__dict__
+    key = " ".join([make.__qualname__, *arguments])
+    if key not in kept:
+        kept[key] = make(*arguments)
+    return kept[key]
+
+
 def keep_documents(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose doc_id is in ``kept_ids``, with unchanged columns.
 

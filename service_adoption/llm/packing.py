@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from service_adoption.llm.common import read_table
+from service_adoption.llm.common import once_per_process, read_table
 
 END_ID = 2
 HASHED = 1024
@@ -97,7 +97,7 @@ def curve_position(texts_ids: list[np.ndarray]) -> np.ndarray:
 def tokenise(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """doc_id, curve position, and ids (16-bit, with the end id) of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = once_per_process(WordEncoder, tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, AT_ONCE):
                 part = batch.slice(at, AT_ONCE)
