@@ -34,6 +34,8 @@ TEMPLATES = [
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 THRESHOLD = 0.8
+#: Terms of no template weigh like a term of all: words around a notice dilute it only slowly.
+OTHER_IDF = 1.0
 
 
 class Templates:
@@ -43,7 +45,6 @@ class Templates:
         counts = [Counter(re.findall(TERM, text.lower())) for _, text in templates]
         spread = Counter(term for c in counts for term in c)
         self.names = [name for name, _ in templates]
-        self.unseen = math.log(1 + len(counts)) + 1
         self.idf = {t: math.log((1 + len(counts)) / (1 + n)) + 1 for t, n in spread.items()}
         self.vectors, self.telling = [], set()
         for c in counts:
@@ -64,7 +65,7 @@ def notices(lines: DataFrame, templates: Templates, threshold: float) -> DataFra
     terms = (lines.where(F.lower("line").rlike(rf"(?<![a-z0-9])(?:{telling})(?![a-z0-9])")).select("line").distinct()
              .select("line", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(TERM), 0)).alias("term"))
              .groupBy("line", "term").count()
-             .withColumn("weight", F.col("count") * F.coalesce(F.try_element_at(idf, F.col("term")), F.lit(templates.unseen))))
+             .withColumn("weight", F.col("count") * F.coalesce(F.try_element_at(idf, F.col("term")), F.lit(OTHER_IDF))))
     products = []
     for name, vector in zip(templates.names, templates.vectors):
         own = F.create_map(*[F.lit(x) for pair in vector.items() for x in pair])

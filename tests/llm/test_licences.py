@@ -34,7 +34,8 @@ def plain_cosines(line):
     """Cosine of a line with every template, over all terms and without any prefilter."""
     vectors = [Counter(re.findall(licences.TERM, text.lower())) for _, text in licences.TEMPLATES]
     n = len(vectors)
-    idf = lambda term: math.log((1 + n) / (1 + sum(term in v for v in vectors))) + 1
+    spread = lambda term: sum(term in v for v in vectors)
+    idf = lambda term: math.log((1 + n) / (1 + spread(term))) + 1 if spread(term) else 1.0
     size = lambda v: math.sqrt(sum((c * idf(t)) ** 2 for t, c in v.items()))
     own = Counter(re.findall(licences.TERM, line.lower()))
     return {name: sum(c * v[t] * idf(t) ** 2 for t, c in own.items()) / (size(own) * size(v))
