@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from service_adoption.llm.common import once_per_process, read_table
+from service_adoption.llm.common import once_per_process, read_table, words
 
 END_ID = 2
 HASHED = 1024
@@ -34,33 +34,48 @@ LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 class WordEncoder:
     """Token ids of whole texts, encoding each different word only once.
 
-    Exact for tokenizers that drop white space and never join text across it. Such tokenizers also
-    separate letters from the punctuation after them, so both parts are looked up by themselves.
-    When more than ``size`` words are known, the next call starts anew.
+    Exact for tokenizers that ignore case, drop white space, mark the end of a word in its last
+    token and never join text across words. Letters and the punctuation after them are words of
+    their own there, so both parts are looked up by themselves. When more than ``size`` words are
+    known, the next call starts anew.
     """
 
-    def __init__(self, path: str, size: int = 1_000_000):
+    def __init__(self, path: str, size: int = 1_500_000):
+        # Spark runs a process for each core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.size, self.known = Tokenizer.from_file(path), size, {}
-        if self.tokenizer.get_vocab_size() > 2 ** 16:
-            raise ValueError("token ids need more than 16 bits")
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        if not suffix or len(vocabulary) > 2 ** 16:
+            raise ValueError(f"{path} has no word ends, or ids of more than 16 bits")
+        self.ends_word = np.zeros(2 ** 16, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.uint16).tobytes() for e in encoded]
 
     def _learn(self, missing: set[bytes]) -> None:
-        parts = {}
+        split, whole = {}, []
         for word in missing:
-            text = word.decode()
-            found = LETTERS_THEN_MARKS.fullmatch(text)
-            parts[word] = [part for part in found.groups() if part] if found else [text]
-        new = list({part for own in parts.values() for part in own})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {part: np.array(e.ids, np.uint16).tobytes() for part, e in zip(new, encoded)}
-        self.known.update((word, b"".join(ids[part] for part in own)) for word, own in parts.items())
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.encode("utf-8", "replace").split() for text in texts]
+            found = LETTERS_THEN_MARKS.fullmatch(word.decode())
+            if found:
+                split[word] = found.groups()
+            else:
+                whole.append(word)
+        parts = list({part for own in split.values() for part in own if part})
+        # Long lines of single-word parts cost less than as many short texts.
+        lines = b"".join(self._ids([" ".join(parts[i:i + 500]) for i in range(0, len(parts), 500)]))
+        cuts = [0, *(2 * np.flatnonzero(self.ends_word[np.frombuffer(lines, np.uint16)]) + 2).tolist()]
+        ids = dict(zip(parts, (lines[a:b] for a, b in zip(cuts, cuts[1:])))) | {"": b""}
+        self.known.update((word, ids[letters] + ids[marks]) for word, (letters, marks) in split.items())
+        self.known.update(zip(whole, self._ids([word.decode() for word in whole])))
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        split = [words(text) for text in texts]
         if len(self.known) > self.size:
             self.known = {}
-        self._learn(set().union(*split) - self.known.keys())
-        return [np.frombuffer(b"".join([self.known[w] for w in words]), np.uint16) for words in split]
+        self._learn(set().union(*split).difference(self.known))
+        return [np.frombuffer(b"".join([self.known[w] for w in own]), np.uint16) for own in split]
 
 
 def hilbert_key(cells: np.ndarray, depth: int) -> np.ndarray:
@@ -101,7 +116,7 @@ def tokenise(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame
         for batch in batches:
             for at in range(0, batch.num_rows, AT_ONCE):
                 part = batch.slice(at, AT_ONCE)
-                ids = [np.append(x, np.uint16(end_id)) for x in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
+                ids = [np.append(x, np.uint16(end_id)) for x in encoder.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(curve_position(ids)), pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "position", "ids"])
