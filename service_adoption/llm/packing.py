@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
@@ -58,7 +59,7 @@ class WordEncoder:
         split, whole = {}, []
         for word in missing:
             found = LETTERS_THEN_MARKS.fullmatch(word.decode())
-            if found:
+            if found and (found[1].isascii() or unicodedata.normalize("NFC", found[1]).lower().isalpha()):
                 split[word] = found.groups()
             else:
                 whole.append(word)
@@ -66,7 +67,9 @@ class WordEncoder:
         # Long lines of single-word parts cost less than as many short texts.
         lines = b"".join(self._ids([" ".join(parts[i:i + 500]) for i in range(0, len(parts), 500)]))
         cuts = [0, *(2 * np.flatnonzero(self.ends_word[np.frombuffer(lines, np.uint16)]) + 2).tolist()]
-        ids = dict(zip(parts, (lines[a:b] for a, b in zip(cuts, cuts[1:])))) | {"": b""}
+        each = [lines[a:b] for a, b in zip(cuts, cuts[1:])]
+        # Should the tokenizer see more words than there are parts, they are encoded one by one.
+        ids = dict(zip(parts, each if len(each) == len(parts) else self._ids(parts))) | {"": b""}
         self.known.update((word, ids[letters] + ids[marks]) for word, (letters, marks) in split.items())
         self.known.update(zip(whole, self._ids([word.decode() for word in whole])))
 

@@ -6,15 +6,17 @@ from service_adoption.llm import packing
 from tests.llm.rows import SCHEMA, documents, odd_texts, with_clashing_columns
 
 TRICKY = ["don't stop, she'll've 3.14 10,000 ok?!", "ﬁne étude no-break space", "A<|endoftext|>b <|startoftext|>",
-          "İstanbul ΣΑΣ ǅ", "a\x1cb\x85c", "x̸ ≠", "mixed123abc,,def", "�‍👩‍👩‍👧"]
+          "İstanbul ΣΑΣ ǅ", "a\x1cb\x85c", "x̸ ≠", "mixed123abc,,def", "m² ½ x₂y ⅷ", "\u0958\u0958 \u1100\u1161\u11a8 é́", "�‍👩‍👩‍👧"]
 
 
 def test_word_by_word_ids_equal_the_tokenizer_on_whole_texts():
     texts = [t or "" for _, t in odd_texts()] + TRICKY + [" ".join(TRICKY)]
     encoder = packing.WordEncoder(packing.default_tokenizer(), size=5)
     whole = Tokenizer.from_file(packing.default_tokenizer())
-    for text in texts:
-        assert encoder.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+    for text, ids in zip(texts, expected):
+        assert encoder.encode([text])[0].tolist() == ids, text
 
 
 def test_hilbert_curve_visits_neighbours():
