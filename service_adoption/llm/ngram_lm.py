@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from service_adoption.llm.common import read_table, words
 
 END = b" "
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 8_000_000
 CHAIN = np.uint64(0x9E3779B97F4A7C15)
 NO_ARC = 1.0
 MASS = 500.0
@@ -69,13 +69,13 @@ class Block:
     """
 
     def __init__(self, docs: pa.Table):
-        digest, stream, lengths = xxhash.xxh64_intdigest, [xxhash.xxh64_intdigest(END)], []
-        for text in docs["text"].to_pylist():
-            found = words(text)
-            stream += map(digest, found)
-            stream.append(stream[0])
+        digest, end = xxhash.xxh64_intdigest, np.array([xxhash.xxh64_intdigest(END)], np.uint64)
+        stream, lengths = [end], []
+        for text in docs["text"]:
+            found = words(text.as_py())
+            stream += [np.fromiter(map(digest, found), np.uint64, len(found)), end]
             lengths.append(len(found) + 1)
-        tokens = np.array(stream, np.uint64)
+        tokens = np.concatenate(stream)
         trained = np.repeat(docs["training"].to_numpy().astype(float), lengths)
         self.lengths = lengths
         self.words, self.word_at = np.unique(tokens[1:], return_inverse=True)
@@ -86,11 +86,12 @@ class Block:
 
     def requests(self, block: int, buckets: int) -> list[tuple]:
         """All keys with this block's counts, cut into equal ranges of hash values."""
-        rows, edges = [], np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+        rows, edges = [], np.arange(buckets, dtype=np.uint64) * np.uint64((2 ** 64 - 1) // buckets)
         for pairs, keys, counts in ((False, self.words, self.word_counts), (True, self.pairs, self.pair_counts)):
-            cuts = [*np.searchsorted(keys, edges).tolist(), len(keys)]
-            rows += [(b, block, pairs, _pack(keys[i:j]), _planes(counts[i:j]))
-                     for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
+            cuts = np.append(np.searchsorted(keys, edges), len(keys))
+            for b in np.flatnonzero(np.diff(cuts)).tolist():
+                at = slice(cuts[b], cuts[b + 1])
+                rows.append((b, block, pairs, _pack(keys[at]), _planes(counts[at])))
         return rows
 
     def learn(self, answers: pa.Table) -> None:
@@ -104,25 +105,27 @@ class Block:
         chance = np.where(self.word_counts > 0, (1 - unseen) * self.word_counts / max(total, 1), unseen)
         lower, after = chance[self.word_at[self.first]], self.word_counts[self.state_at[self.first]]
         arcs = np.log10((self.pair_counts + mass * lower) / (after + mass))
-        arcs = np.where(self.pair_counts > 0, arcs, NO_ARC).tolist()
-        root, failure = np.log10(chance).tolist(), np.log10(mass / (self.word_counts + mass)).tolist()
-        known, logs = self.word_counts[self.word_at] > 0, np.log10(self.word_counts + 0.5)[self.word_at]
+        arcs = np.where(self.pair_counts > 0, arcs, NO_ARC)
+        root, failure = np.log10(chance), np.log10(mass / (self.word_counts + mass))
+        known, logs = self.word_counts > 0, np.log10(self.word_counts + 0.5)
         at = 0
         for length in self.lengths:
-            text = slice(at, at + length)
-            score = traverse(int(self.state_at[at]), self.word_at[text].tolist(), self.pair_at[text].tolist(), arcs, root, failure)
-            yield length, int(known[text].sum()), float(logs[text].sum()), score
+            own, pairs = self.word_at[at:at + length], self.pair_at[at:at + length]
+            score = traverse(float(failure[self.state_at[at]]), arcs[pairs].tolist(), root[own].tolist(), failure[own].tolist())
+            yield length, int(known[own].sum()), float(logs[own].sum()), score
             at += length
 
 
-def traverse(state: int, words_in: list[int], pairs_in: list[int], arcs: list[float], root: list[float],
-             failure: list[float]) -> float:
-    """One pass from left to right: takes the state's arc, or else its failure arc and the root's arc."""
+def traverse(leave: float, arcs: list[float], root: list[float], failure: list[float]) -> float:
+    """One pass from left to right over a text's words, given each word's possible arcs.
+
+    ``leave`` is the weight of the current state's failure arc. Each word takes the state's own arc,
+    or else the failure arc and the root's arc, and becomes the next state.
+    """
     score = 0.0
-    for word, pair in zip(words_in, pairs_in):
-        arc = arcs[pair]
-        score += arc if arc != NO_ARC else failure[state] + root[word]
-        state = word
+    for arc, low, next_leave in zip(arcs, root, failure):
+        score += arc if arc != NO_ARC else leave + low
+        leave = next_leave
     return score
 
 
