@@ -30,7 +30,7 @@ from service_adoption.llm.common import once_per_process, read_table
 MARK = "▁"
 #: Numbers of the model file's format: kinds of pieces, and the type of a unigram model.
 UNKNOWN, CONTROL, BYTE, UNIGRAM = 2, 3, 6, 1
-AT_ONCE = 256
+AT_ONCE = 128
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -58,28 +58,40 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
-class PieceModel:
-    """A SentencePiece model's vocabulary and settings, and the tokenizer rebuilt from them."""
+class Pieces:
+    """A SentencePiece model file's vocabulary and settings, which is all that decoding needs."""
 
-    def __init__(self, path: str, size: int = 1_000_000):
+    def __init__(self, path: str):
         with open(path, "rb") as file:
             message = list(_fields(file.read()))
         pieces = [dict(_fields(value)) for field, value in message if field == 1]
-        trainer = dict(_fields(b"".join(value for field, value in message if field == 2)))
-        normaliser = dict(_fields(b"".join(value for field, value in message if field == 3)))
+        self.trainer = dict(_fields(b"".join(value for field, value in message if field == 2)))
+        self.settings = dict(_fields(b"".join(value for field, value in message if field == 3)))
         self.pieces = [p[1].decode() for p in pieces]
         self.scores = [struct.unpack("<f", p.get(2, bytes(4)))[0] for p in pieces]
         self.kinds = [p.get(3, 1) for p in pieces]
-        self.unknown = self.kinds.index(UNKNOWN)
-        self.prefix = bool(normaliser.get(3, 1))
-        fallback = BYTE in self.kinds
-        if trainer.get(3, UNIGRAM) == UNIGRAM:
-            model = models.Unigram(list(zip(self.pieces, self.scores)), self.unknown, fallback)
+        self.prefix = bool(self.settings.get(3, 1))
+        self.bytes = [bytes([int(p[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.replace(MARK, " ").encode()
+                      for p, kind in zip(self.pieces, self.kinds)]
+
+    def decode(self, ids: list[int]) -> str:
+        text = b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace")
+        return text[1:] if self.prefix and text.startswith(" ") else text
+
+
+class PieceModel(Pieces):
+    """The tokenizer rebuilt from a model file. At most about ``size`` segments are remembered."""
+
+    def __init__(self, path: str, size: int = 400_000):
+        super().__init__(path)
+        unknown, fallback = self.kinds.index(UNKNOWN), BYTE in self.kinds
+        if self.trainer.get(3, UNIGRAM) == UNIGRAM:
+            model = models.Unigram(list(zip(self.pieces, self.scores)), unknown, fallback)
         else:
             model = models.BPE({p: i for i, p in enumerate(self.pieces)}, self._merges(), byte_fallback=fallback,
-                               unk_token=self.pieces[self.unknown], fuse_unk=True)
-        steps = [normalizers.Precompiled(normaliser[2])] if normaliser.get(2) else []
-        if normaliser.get(4, 1):
+                               unk_token=self.pieces[unknown], fuse_unk=True)
+        steps = [normalizers.Precompiled(self.settings[2])] if self.settings.get(2) else []
+        if self.settings.get(4, 1):
             steps += [normalizers.Replace(Regex(" +"), " "), normalizers.Strip()]
         self.normaliser = normalizers.Sequence(steps) if steps else None
         self.tokenizer = Tokenizer(model)
@@ -87,8 +99,6 @@ class PieceModel:
         self.original = sentencepiece.SentencePieceProcessor(model_file=path)
         self.segments = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if not any(MARK in p.lstrip(MARK) for p in self.pieces)
                                    else r"(?s).+")
-        self.bytes = [bytes([int(p[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else p.replace(MARK, " ").encode()
-                      for p, kind in zip(self.pieces, self.kinds)]
         self.size, self.known, self.differing = size, {}, set()
 
     def _merges(self) -> list[tuple[str, str]]:
@@ -118,10 +128,6 @@ class PieceModel:
         return [(np.frombuffer(b"".join([self.known[s] for s in own]), np.int32),
                  not self.differing or self.differing.isdisjoint(own)) for own in split]
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
-
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     """doc_id, text, piece_ids and parity for every row; null texts are empty and have no pieces."""
@@ -144,7 +150,7 @@ def decode_pieces(piece_ids: Column, model: str) -> Column:
     """The text of an array of piece ids; bytes that are no UTF-8 become replacement characters."""
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = once_per_process(PieceModel, model)
+        pieces = once_per_process(Pieces, model)
         for batch in batches:
             yield pd.Series([pieces.decode(ids.tolist()) for ids in batch], dtype=object)
 
