@@ -10,13 +10,14 @@ functions only wire sources to it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from service_adoption.config import DEFAULT, Config
 from service_adoption.plans import (
-    changefeed, concentration, current, employers, legacy, quality, rates, rollout)
+    changefeed, concentration, current, employers, legacy, migration, quality, rates, rollout)
 from service_adoption.session import new_run_folder, work_root
 from service_adoption.sources import loading, sinks
 from service_adoption.sources.tables import read_source, read_tables
@@ -24,17 +25,16 @@ from service_adoption.sources.tables import read_source, read_tables
 # Legacy conversion -----------------------------------------------------------------
 
 
-def dashboard_folder(spark: SparkSession, dataset: str) -> str:
-    """Stable folder of one dashboard dataset; each run replaces its contents."""
-    return f"{work_root(spark)}/service_adoption/dashboard/{dataset}"
+def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replaces one dashboard dataset; returned ordered by month, NULL months last."""
+    root = f"{work_root(spark)}/service_adoption/dashboard"
+    return sinks.publish(spark, {name: df.coalesce(1)}, root)[name].orderBy(F.asc_nulls_last("month"))
 
 
 def legacy_conversion_dataset(spark: SparkSession, folder: str, cfg: Config = DEFAULT) -> DataFrame:
     """Writes the legacy dataset to its dashboard folder and returns it by month."""
-    df = legacy.legacy_conversion_dataset(read_tables(spark, folder), cfg)
-    path = dashboard_folder(spark, "legacy_conversion_dataset")
-    sinks.write_table(df.coalesce(1), path)
-    return spark.read.parquet(path).orderBy(F.asc_nulls_last("month"))
+    return _published(spark, "legacy_conversion_dataset",
+                      legacy.legacy_conversion_dataset(read_tables(spark, folder), cfg))
 
 
 def legacy_leases_monthly(spark, folder, cfg=DEFAULT):
@@ -156,12 +156,9 @@ def package_tier_audit(spark, folder, cfg=DEFAULT):
 
 
 def current_conversion_dataset(spark: SparkSession, folder: str, cfg: Config = DEFAULT) -> DataFrame:
-    """Writes the chained current-offer dataset to its dashboard folder and returns it
-    ordered by month, NULL months last."""
-    df = current.current_conversion_dataset(read_tables(spark, folder), cfg)
-    path = dashboard_folder(spark, "current_conversion_dataset")
-    sinks.write_table(df.coalesce(1), path)
-    return spark.read.parquet(path).orderBy(F.asc_nulls_last("month"))
+    """Writes the chained current-offer dataset to its dashboard folder and returns it by month."""
+    return _published(spark, "current_conversion_dataset",
+                      current.current_conversion_dataset(read_tables(spark, folder), cfg))
 
 
 def current_conversion_aligned(spark, folder, cfg=DEFAULT):
@@ -252,6 +249,39 @@ def time_to_first_lease(spark, folder, cfg=DEFAULT):
     return employers.time_to_first_lease(read_tables(spark, folder), cfg)
 
 
+# Migration -------------------------------------------------------------------------------
+
+def consent_lag_by_month(spark, folder, cfg=DEFAULT):
+    return migration.consent_lag_by_month(read_tables(spark, folder), cfg)
+
+
+def booking_before_after_migration(spark, folder, cfg=DEFAULT):
+    return migration.booking_before_after_migration(read_tables(spark, folder), cfg)
+
+
+def offer_adoption_history(spark, folder, cfg=DEFAULT):
+    return migration.offer_adoption_history(read_source(spark, folder, "lr_contract"),
+                                            read_source(spark, folder, "contract_changes"), cfg)
+
+
+def bookings_by_offer_at_booking(spark, folder):
+    return migration.bookings_by_offer_at_booking(read_source(spark, folder, "leasing_events"),
+                                                  read_source(spark, folder, "lr_contract"),
+                                                  read_source(spark, folder, "contract_changes"))
+
+
+def package_retention(spark, folder):
+    return migration.package_retention(read_source(spark, folder, "leasing_events"))
+
+
+def employer_master(spark, folder):
+    """Writes the mapping from every employer row to its master record, and the master records."""
+    mapping = table_of(spark, "employer_mapping").replace(
+        employers.employer_mapping(read_source(spark, folder, "res_partner")))
+    master = employers.employer_master(mapping, read_source(spark, folder, "lr_contract"))
+    return _written(spark, master, "employer_master")
+
+
 # Data quality ----------------------------------------------------------------------------
 
 def legacy_package_audit(spark, folder, cfg=DEFAULT):
@@ -286,10 +316,13 @@ def duplicate_key_audit(spark, folder):
 
 # Change feeds ----------------------------------------------------------------------------
 
+def table_of(spark: SparkSession, job: str) -> sinks.VersionedTable:
+    """The lasting table that a job's runs replace, below the shared work folder."""
+    return sinks.VersionedTable(spark, f"{work_root(spark)}/service_adoption/tables/{job}")
+
+
 def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    path = f"{new_run_folder(spark, job)}/table"
-    sinks.write_table(df, path)
-    return spark.read.parquet(path)
+    return table_of(spark, job).replace(df)
 
 
 def contract_snapshot_upsert(spark, folder):
@@ -347,35 +380,33 @@ def incremental_lease_load(spark, folder, span: dt.timedelta = dt.timedelta(days
 def export_conversion_dataset(spark, folder, cfg=DEFAULT):
     """Exports the legacy dataset as CSV and returns the export read back."""
     df = legacy.legacy_conversion_dataset(read_tables(spark, folder), cfg)
-    path = f"{work_root(spark)}/service_adoption/export/legacy_conversion_dataset"
-    sinks.export_csv(df, path)
+    path = f"{new_run_folder(spark, 'export')}/legacy_conversion_dataset"
+    sinks.export_csv(df, path, single_file=True)
     return sinks.read_csv(spark, path, df.schema)
 
 
-DASHBOARD_INPUTS = ("lr_contract", "lr_contract_leasing", "bike_service_configuration")
-
-
 def dashboard_refresh(spark: SparkSession, folder: str, root: str | None = None,
                       cfg: Config = DEFAULT) -> DataFrame:
     """Rebuilds the four dashboard datasets from one read of the inputs and publishes
     them together; returns dataset and row_count.
 
     Every input is opened and its schema checked before anything is written, so a
-    missing table fails the refresh with the previous datasets untouched. The two
-    monthly lease aggregates are computed once and checkpointed to the shared
-    folder, so all four datasets come from the same snapshot and the leases are
-    scanned once per offer.
+    missing table fails the refresh with the previous datasets untouched. What several
+    datasets share is computed once and checkpointed to the shared folder, so all four
+    come from the same snapshot and the leases are scanned once per offer.
     """
     t = read_tables(spark, folder, with_lookups=False, strict=True)
     out = root or f"{work_root(spark)}/service_adoption/dashboard_refresh"
     v1 = legacy.v1_monthly(t, cfg).checkpoint()
     v2 = current.v2_monthly(t, cfg).checkpoint()
-    legacy_ds = legacy.legacy_conversion_dataset(t, cfg, monthly=v1)
-    aligned = current.current_conversion_aligned(t, cfg, lease=v2)
+    legacy_ds = legacy.legacy_conversion_dataset(t, cfg, monthly=v1).checkpoint()
+    aligned = current.current_conversion_aligned(t, cfg, lease=v2).checkpoint()
     datasets = {
         "legacy_conversion_dataset": legacy_ds,
         "current_conversion_dataset": current.current_conversion_dataset(t, cfg, lease=v2),
         "current_conversion_aligned": aligned,
         "conversion_rates": rates.conversion_rates(legacy_ds, aligned, cfg),
     }
-    return sinks.publish(spark, datasets, out)
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
+              for name, df in sinks.publish(spark, datasets, out).items()]
+    return reduce(DataFrame.unionByName, counts)

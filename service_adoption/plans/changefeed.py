@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from service_adoption.functions import dates
@@ -41,25 +41,27 @@ def winning_changes(changes: DataFrame) -> DataFrame:
                          ["op", *CONTRACT_IMAGE]).drop("_arrival")
 
 
-def apply_contract_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
-    """Merge per-contract winning changes into the contract table.
+def contract_after(base: Column, change: Column) -> Column:
+    """The contract row that a base row and its winning change (structs, either may be NULL) leave.
 
     The base row stays when no change is later than its write_date; otherwise a
-    winning delete removes the id and a create or update replaces the row, with
-    write_date set to the change time. Ids only in the feed are created.
+    winning delete removes the id (NULL) and a create or update replaces the row,
+    with write_date set to the change time. Ids only in the feed are created.
     """
-    b, w = base.alias("b"), winners.alias("w")
-    joined = b.join(w, F.col("b.id") == F.col("w.contract_id"), "full")
-    in_base = F.col("b.id").isNotNull()
-    not_later = F.coalesce(F.col("w.changed_at") <= F.col("b.write_date"), F.lit(False))
-    keep_base = in_base & (F.col("w.contract_id").isNull() | not_later)
-    take_change = ~keep_base & (F.col("w.op") != F.lit("d"))
-    return (joined.where(keep_base | take_change)
-            .select(F.when(keep_base, F.col("b.id")).otherwise(F.col("w.contract_id")).alias("id"),
-                    *[F.when(keep_base, F.col(f"b.{c}")).otherwise(F.col(f"w.{c}")).alias(c)
-                      for c in CONTRACT_IMAGE],
-                    F.when(keep_base, F.col("b.write_date")).otherwise(F.col("w.changed_at"))
-                    .alias("write_date")))
+    later = F.coalesce(change["changed_at"] > base["write_date"], change.isNotNull())
+    changed = F.struct(change["contract_id"].alias("id"), *[change[c].alias(c) for c in CONTRACT_IMAGE],
+                       change["changed_at"].alias("write_date"))
+    kept = F.struct(*[base[c].alias(c) for c in ("id", *CONTRACT_IMAGE, "write_date")])
+    return F.when(~later, kept).when(change["op"] != F.lit("d"), changed)
+
+
+def apply_contract_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
+    """Merge per-contract winning changes into the contract table."""
+    b = base.select(F.col("id").alias("_id"), F.struct(*base.columns).alias("b"))
+    w = winners.select(F.col("contract_id").alias("_cid"), F.struct(*winners.columns).alias("w"))
+    return (b.join(w, F.col("_id") == F.col("_cid"), "full")
+            .select(contract_after(F.col("b"), F.col("w")).alias("row"))
+            .where(F.col("row").isNotNull()).select("row.*"))
 
 
 def contract_snapshot_upsert(base: DataFrame, changes: DataFrame) -> DataFrame:
@@ -103,27 +105,37 @@ def lease_event_summary(events: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_event"))
 
 
-def apply_lease_events(base: DataFrame, summary: DataFrame) -> DataFrame:
-    """Current state, package and update time of every base lease.
+def lease_after(base: Column, summary: Column) -> Column:
+    """Current state, package and update time of a lease, from its base row and event summary.
 
     An event applies when it is later than the lease's write_date. Since that test
     is monotone in event time, the latest applying event of a kind is the latest
-    event of that kind whenever that one applies.
+    event of that kind whenever that one applies. NULL for events of unknown leases.
     """
-    b = base.select(F.col("id").alias("lease_id"), "state", "service_configuration_id", "write_date")
-    j = b.join(summary.withColumnRenamed("lease_id", "_lid"), F.col("lease_id") == F.col("_lid"), "left")
-    wd = F.col("write_date")
-    st_applies = F.coalesce(F.col("st.event_time") > wd, F.lit(False))
-    pk_applies = F.coalesce(F.col("pk.event_time") > wd, F.lit(False))
-    last_applies = F.coalesce(F.col("last_event") > wd, F.lit(False))
-    booked = F.when(F.col("pk.event_type") == F.lit("package_booked"),
-                    F.col("pk.service_configuration_id"))
-    return j.select(
-        "lease_id",
-        F.when(st_applies, F.col("st.state")).otherwise(F.col("state")).alias("state"),
-        F.when(pk_applies, booked).otherwise(F.col("service_configuration_id"))
+    written = base["write_date"]
+
+    def applies(time: Column) -> Column:
+        return F.coalesce(time > written, F.lit(False))
+
+    state, package, last = summary["st"], summary["pk"], summary["last_event"]
+    booked = F.when(package["event_type"] == F.lit("package_booked"), package["service_configuration_id"])
+    return F.when(base.isNotNull(), F.struct(
+        base["id"].alias("lease_id"),
+        F.when(applies(state["event_time"]), state["state"]).otherwise(base["state"]).alias("state"),
+        F.when(applies(package["event_time"]), booked).otherwise(base["service_configuration_id"])
         .alias("service_configuration_id"),
-        F.when(last_applies, F.col("last_event")).otherwise(wd).alias("updated_at"))
+        F.when(applies(last), last).otherwise(written).alias("updated_at")))
+
+
+LEASE_BASE = ["id", "state", "service_configuration_id", "write_date"]
+
+
+def apply_lease_events(base: DataFrame, summary: DataFrame) -> DataFrame:
+    """Current state, package and update time of every base lease."""
+    b = base.select(F.col("id").alias("_id"), F.struct(*LEASE_BASE).alias("b"))
+    s = summary.select(F.col("lease_id").alias("_lid"), F.struct(*summary.columns).alias("s"))
+    return (b.join(s, F.col("_id") == F.col("_lid"), "left")
+            .select(lease_after(F.col("b"), F.col("s")).alias("row")).select("row.*"))
 
 
 def lease_state_upsert(base: DataFrame, events: DataFrame) -> DataFrame:
@@ -131,13 +143,14 @@ def lease_state_upsert(base: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def lease_state_transitions(events: DataFrame) -> DataFrame:
-    """Lease state changes per month of the event: for every event that carries a
-    state, the lease's previous state (NULL for its first state event) and the new
-    one, in event-time order with the event id breaking ties. Each event counts
-    once, whatever its redeliveries."""
+    """Lease state changes per month of the event: the lease's previous state (NULL for
+    its first state event) and the new one, in event-time order with the event id
+    breaking ties. Each event counts once, whatever its redeliveries, and an event
+    that repeats the lease's current state is no change."""
     states = (lease_event_dedup(events).where(F.col("state").isNotNull())
               .select("lease_id", "event_id", "event_time", "state"))
     steps = previous_value_by_key(states, "lease_id", "event_time", "event_id", "state", "from_state")
-    return (steps.groupBy(dates.month_start("event_time").alias("month"), "from_state",
-                          F.col("state").alias("to_state"))
+    return (steps.where(~F.col("from_state").eqNullSafe(F.col("state")))
+            .groupBy(dates.month_start("event_time").alias("month"), "from_state",
+                     F.col("state").alias("to_state"))
             .agg(F.count(F.lit(1)).alias("transitions")))

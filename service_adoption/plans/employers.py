@@ -3,6 +3,11 @@ whether booking rates differ with employer size."""
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from service_adoption.sources.tables import Tables
 SIZE_BANDS = ((10, "0-9"), (100, "10-99"), (1000, "100-999"), (10000, "1000-9999"))
 TOP_BAND = "10000+"
 UNKNOWN_BAND = "unknown"
+# Runs of Unicode white space.
+SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def size_band(size: Column) -> Column:
@@ -92,3 +99,40 @@ def time_to_first_lease(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
                  F.avg(days).alias("avg_days_to_first_lease"),
                  P.count_where(days <= 30, F.lit(1)).alias("within_30_days"),
                  P.count_where(days <= 90, F.lit(1)).alias("within_90_days")))
+
+
+def _same_name_key() -> Callable[[Column], Column]:
+    """Equal for names that differ only in case, white space or the composition of characters; NULL
+    for no name. Spark has no function for canonical Unicode forms, so this one runs in Python."""
+    @F.pandas_udf("string")
+    def key(names: pd.Series) -> pd.Series:
+        upper = names.fillna("").map(lambda name: unicodedata.normalize("NFC", unicodedata.normalize("NFC", name).upper()))
+        plain = upper.str.replace(SPACES, " ", regex=True).str.strip(" ")
+        return plain.where(plain != "", None)
+    return key
+
+
+def employer_mapping(partners: DataFrame) -> DataFrame:
+    """Every employer row (id, name) with employer_id, the smallest id of the rows with its name.
+
+    Rows without a name stand for themselves.
+    """
+    keyed = partners.select("id", "name", _same_name_key()(F.col("name")).alias("_key"))
+    first = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("id").alias("employer_id"))
+    return keyed.join(first, "_key", "left").select("id", "name", F.coalesce("employer_id", "id").alias("employer_id"))
+
+
+def employer_master(mapping: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One row per employer: a name, its rows on file, its contracts and their entitled employees.
+
+    Contracts are added up per employer row before they meet the mapping.
+    """
+    sizes = (contracts.where(F.col("partner_id").isNotNull()).groupBy(F.col("partner_id").alias("_id"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("authorised_employee_count").alias("size")))
+    ids = mapping.select("id", "employer_id").distinct()
+    owned = (ids.join(sizes, F.col("id") == F.col("_id")).groupBy("employer_id")
+             .agg(F.sum("n").alias("contracts"), F.sum("size").alias("employees")))
+    rows = mapping.groupBy("employer_id").agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("entries"))
+    return (rows.join(owned, "employer_id", "left")
+            .select("employer_id", "name", "entries", F.coalesce("contracts", F.lit(0)).cast("long").alias("contracts"),
+                    F.coalesce("employees", F.lit(0)).cast("long").alias("employees")))

@@ -1,4 +1,4 @@
--- Lease state changes per month: previous state and new state of every state event.
+-- Lease state changes per month: previous and new state; an event that repeats the state is no change.
 WITH first_delivery AS (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM leasing_events
 ),
@@ -9,4 +9,4 @@ states AS (
 )
 SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, from_state, state AS to_state,
        count(*) AS transitions
-FROM states GROUP BY 1, 2, 3
+FROM states WHERE from_state IS DISTINCT FROM state GROUP BY 1, 2, 3

@@ -1,13 +1,12 @@
 """Lease populations shared by the conversion reports.
 
-A report never joins raw lease rows to contracts. Leases are first counted per
-contract, creation day and the report's own keys; Spark combines these counts
-map-side, so a contract that owns a large share of all leases arrives at the
-join as a few thousand calendar-bounded rows instead of millions of leases. The
-consent gate compares a creation instant with a date at midnight, and needs only
-the creation day and whether the lease was created after midnight, both of which
-the counts keep. The join then moves aggregated rows only, and Spark chooses a
-broadcast for the contract side when its measured size allows.
+A report filters and narrows the leases in their scan and joins them to the filtered
+contracts at once, so lease rows are shuffled at most once; months and packages are
+counted after the join, where Spark combines them map-side. One employer's contract
+may hold a large share of all leases: its contract row is unique, so adaptive
+execution can split that join partition, and broadcasts the contracts when their
+measured size allows. The consent gate compares a creation instant with a date at
+midnight, and needs only the creation day and whether the lease came after midnight.
 """
 
 from __future__ import annotations
@@ -21,19 +20,17 @@ from service_adoption.functions import predicates as P
 from service_adoption.sources.tables import Tables
 
 
-def lease_counts(leases: DataFrame, where: Column | None, keys: dict[str, Column]) -> DataFrame:
-    """Leases matching ``where``, counted per contract, creation day and ``keys``.
+def narrow_leases(leases: DataFrame, where: Column | None, keys: dict[str, Column]) -> DataFrame:
+    """Leases matching ``where`` with only what a report counts by.
 
-    Output: contract_id, created_day, after_midnight, *keys, n.
+    Output: contract_id, created_day, after_midnight, *keys, n (1, to be summed).
     """
     rows = leases if where is None else leases.where(where)
     created_day = F.to_date("created_at")
-    return (rows.groupBy(
-                F.col("contract_id"),
-                created_day.alias("created_day"),
-                (F.col("created_at") > dates.midnight(created_day)).alias("after_midnight"),
-                *[c.alias(k) for k, c in keys.items()])
-            .agg(F.count(F.lit(1)).alias("n")))
+    return rows.select(
+        "contract_id", created_day.alias("created_day"),
+        (F.col("created_at") > dates.midnight(created_day)).alias("after_midnight"),
+        *[c.alias(k) for k, c in keys.items()], F.lit(1).cast("long").alias("n"))
 
 
 def contract_lease_counts(
@@ -46,16 +43,16 @@ def contract_lease_counts(
     contract_cols: tuple[str, ...] = (),
     gate: str | None = "fallback",
 ) -> DataFrame:
-    """Lease counts inner-joined to their contract and filtered by the consent gate.
+    """Narrow leases inner-joined to their contract and filtered by the consent gate.
 
     gate: ``"fallback"`` keeps leases created after the consent day, or after the
     cutover when the contract has no consent date; ``"consent"`` drops contracts
     without a consent date; ``None`` applies no gate.
     """
-    counts = lease_counts(t.leases, lease_where, keys)
+    leases = narrow_leases(t.leases, lease_where, keys)
     contracts = t.contracts if contract_where is None else t.contracts.where(contract_where)
     contracts = contracts.select(F.col("id").alias("contract_id"), "consent_date", *contract_cols)
-    joined = counts.join(contracts, "contract_id")
+    joined = leases.join(contracts, "contract_id")
     if gate is None:
         return joined
     if gate == "fallback":
@@ -126,8 +123,8 @@ def _gated_rows(t: Tables, cfg: Config, lease_where: Column, contract_where: Col
 def v1_leases(t: Tables, cfg: Config) -> DataFrame:
     """The legacy population as rows: lease columns with their contract's columns.
 
-    For ad-hoc questions (extra filters, other groupings); the reports use the
-    pre-aggregated ``v1_lease_counts`` instead, which never joins lease rows.
+    For ad-hoc questions (extra filters, other groupings); the reports use
+    ``v1_lease_counts``, which carries only the columns they count by.
     """
     return _gated_rows(t, cfg, P.live_lease(cfg) & (F.col("start_date") > F.lit(cfg.cutover)),
                        F.col("version") == F.lit(cfg.legacy_version))

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from service_adoption.operators.history import latest_by_key
 from service_adoption.operators.keys import split_on_key
 from service_adoption.sources import schemas
+from service_adoption.sources.keyed import KeyedTable, replace_rows
 from service_adoption.sources.sinks import write_table
 from service_adoption.sources.tables import read_source, renamed
 
@@ -80,96 +80,63 @@ def load_lookups(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 # Incremental lease load ----------------------------------------------------------
 
-MARK = T.StructType([
-    T.StructField("run", T.LongType()),
-    T.StructField("mark", T.TimestampNTZType()),
-])
-
 LEASE_COLUMNS = list(schemas.LEASE_RENAMES.values())
 
 
+def _instant(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal. A Python datetime passed to ``F.lit`` would be read in the
+    machine's time zone instead."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 class IncrementalLeaseLoad:
     """Restartable upsert of leases into a working table by last-write time.
 
-    Layout under ``target``: ``data/run=<n>`` holds the whole table after run n and
-    ``marks/r<n>`` the high-water write_date of run n. A run reads source rows
-    above the newest mark (and at most ``span`` above it), merges them into the
-    table of that mark's run by lease id, keeping each id's latest write_date,
-    writes run n+1, and only then records its mark. A run stopped anywhere before
-    its mark is written leaves the last mark in force, so the rerun rebuilds the
-    same run from the same rows: no gaps and no duplicates.
+    The table keeps each row's write_date, and the greatest one committed is the high-water
+    mark. A run reads source rows above the mark (and at most ``span`` above the first of them),
+    keeps each lease's latest write, and merges them into the parts of the table they belong to.
+    A run stopped before its commit leaves table and mark as they were, so the next run reads the
+    same rows again: no gaps and no duplicates.
     """
 
     def __init__(self, spark: SparkSession, folder: str, target: str,
                  span: dt.timedelta | None = None):
-        self.spark, self.folder, self.target, self.span = spark, folder, target, span
-
-    def _marks(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MARK).parquet(f"{self.target}/marks/*")
-        except Exception as e:  # no run has committed yet
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return None
-            raise
-
-    def last_mark(self) -> tuple[int, dt.datetime | None]:
-        marks = self._marks()
-        if marks is None:
-            return 0, None
-        row = marks.agg(F.max_by(F.struct("run", "mark"), "run").alias("m")).collect()[0]["m"]
-        return (0, None) if row is None else (row["run"], row["mark"])
+        self.spark, self.folder, self.span = spark, folder, span
+        self.store = KeyedTable(spark, target, "lease_id")
+
+    def mark(self) -> dt.datetime | None:
+        rows = self.store.read()
+        return None if rows is None else rows.agg(F.max("write_date")).first()[0]
 
     def table(self) -> DataFrame:
-        run, _ = self.last_mark()
-        if run == 0:
-            raise FileNotFoundError(f"no committed run under {self.target}")
-        return self.spark.read.parquet(f"{self.target}/data/run={run}")
-
-    def _increment(self, mark: dt.datetime | None) -> DataFrame:
-        src = read_source(self.spark, self.folder, "lr_contract_leasing", strict=True)
-        rows = src if mark is None else src.where(F.col("write_date") > F.lit(mark))
-        if self.span is not None:
-            # Start from the first write above the mark, so a quiet period longer
-            # than the span never stops the catch-up early.
-            start = rows.agg(F.min("write_date")).collect()[0][0]
-            if start is not None:
-                rows = rows.where(F.col("write_date") <= F.lit(start + self.span))
-        return renamed(rows, schemas.LEASE_RENAMES, keep=("write_date",))
-
-    def write_run(self) -> tuple[int, dt.datetime] | None:
-        """Build and write the next run's table; returns (run, new mark) or None when
-        the source has nothing above the mark. Does not record the mark."""
-        run, mark = self.last_mark()
-        new = self._increment(mark)
-        new_mark = new.agg(F.max("write_date")).collect()[0][0]
-        if new_mark is None:
-            return None
-        latest = latest_by_key(new, "lease_id", ["write_date"],
-                               [c for c in LEASE_COLUMNS if c != "lease_id"]).select(*LEASE_COLUMNS,
-                                                                                     "write_date")
-        if run > 0:
-            # Rows above the mark are newer than anything kept, so they replace their
-            # ids outright; only the new ids are shuffled or broadcast for the match.
-            prev = self.spark.read.parquet(f"{self.target}/data/run={run}")
-            ids = latest.select(F.col("lease_id").alias("_id"))
-            latest = prev.join(ids, prev["lease_id"] == ids["_id"], "left_anti").unionByName(latest)
-        write_table(latest, f"{self.target}/data/run={run + 1}")
-        return run + 1, new_mark
-
-    def commit(self, run: int, mark: dt.datetime) -> None:
-        write_table(self.spark.createDataFrame([(run, mark)], MARK).coalesce(1),
-                    f"{self.target}/marks/r{run:012d}")
+        rows = self.store.read()
+        if rows is None:
+            raise FileNotFoundError(f"no committed run under {self.store.path}")
+        return rows.select(*LEASE_COLUMNS)
 
     def run_once(self) -> bool:
-        step = self.write_run()
-        if step is None:
+        """Loads the next rows; False when the source has nothing above the mark."""
+        mark = self.mark()
+        rows = read_source(self.spark, self.folder, "lr_contract_leasing")
+        rows = rows if mark is None else rows.where(F.col("write_date") > _instant(mark))
+        # Starting from the first write above the mark, a quiet period longer than the span
+        # doesn't end the catch-up early.
+        first = rows.agg(F.min("write_date")).first()[0]
+        if first is None:
             return False
-        self.commit(*step)
+        if self.span is not None:
+            rows = rows.where(F.col("write_date") <= _instant(first + self.span))
+        new = latest_by_key(renamed(rows, schemas.LEASE_RENAMES, keep=("write_date",)), "lease_id", ["write_date"],
+                            [c for c in LEASE_COLUMNS if c != "lease_id"]).select(*LEASE_COLUMNS, "write_date")
+        self.store.merge((self.store.latest() or 0) + 1, new, replace_rows("lease_id"))
+        reached = self.mark()
+        if reached is None or mark is not None and reached <= mark:
+            raise RuntimeError(f"the load read rows above {mark} but only reached {reached}")
         return True
 
-    def run_until_current(self, max_runs: int = 10_000) -> int:
+    def run_until_current(self) -> int:
         runs = 0
-        while runs < max_runs and self.run_once():
+        while self.run_once():
             runs += 1
         return runs
 
@@ -179,4 +146,4 @@ def incremental_lease_load(spark: SparkSession, folder: str, target: str,
     """Run the incremental load until it has caught up; the working lease table."""
     job = IncrementalLeaseLoad(spark, folder, target, span)
     job.run_until_current()
-    return job.table().select(*LEASE_COLUMNS)
+    return job.table()

@@ -1,10 +1,10 @@
-"""Writing datasets for the dashboard.
+"""Writing datasets for the dashboard, and tables that each run replaces whole.
 
-``export_csv`` replaces one CSV folder. ``publish`` writes a set of datasets as one
-refresh: every dataset goes to a new run folder, and only when all of them are
-written does a manifest row per dataset make the run visible. Readers resolve a
-dataset through the newest manifest, so a failed refresh leaves the previous
-complete datasets in place and no reader ever sees a partial one.
+``publish`` writes a set of datasets as one refresh. Every dataset is first written to a
+folder of its own run; only when all of them are complete do copies take the place of
+``<root>/<dataset>``, by renaming. A plain reader of that folder therefore finds one complete
+dataset, a failed refresh leaves the previous ones in place, and frames returned by
+earlier runs stay readable. Replaced files are left to the storage's retention.
 """
 
 from __future__ import annotations
@@ -13,23 +13,32 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("dataset", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-])
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def _store(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of a folder's entries in any store that Spark can reach; none if it doesn't exist."""
+    path, store = _store(spark, folder)
+    return [entry.getPath().getName() for entry in store.listStatus(path)] if store.exists(path) else []
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (path, store), (to, _) = _store(spark, source), _store(spark, target)
+    store.mkdirs(to.getParent())
+    if not store.rename(path, to):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the CSV folder at ``path``: a header line, dates as YYYY-MM-DD and NULL
     as an empty field. ``single_file`` keeps row order in one part file and is meant
     for dashboard-sized frames only."""
@@ -49,32 +58,20 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def publish(spark: SparkSession, datasets: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write every dataset under ``root`` as one refresh; returns dataset, row_count."""
-    run_id = new_run_id()
-    rows = []
+def publish(spark: SparkSession, datasets: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Replace every dataset under ``root`` in one refresh; the datasets as this run wrote them."""
+    run = new_run_id()
+    written = {}
     for name, df in datasets.items():
-        path = f"{root}/{name}/run={run_id}"
-        df.write.mode("errorifexists").parquet(path)
-        count = spark.read.parquet(path).count()
-        rows.append((run_id, name, path, count))
-    manifest = spark.createDataFrame(rows, MANIFEST)
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_manifest/run={run_id}")
-    return manifest.select("dataset", "row_count")
-
-
-def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    m = spark.read.schema(MANIFEST).parquet(f"{root}/_manifest/*")
-    newest = m.agg(F.max("run_id").alias("run_id"))
-    return m.join(newest, "run_id")
-
-
-def read_published(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """The dataset as written by the newest complete refresh."""
-    rows = latest_manifest(spark, root).where(F.col("dataset") == dataset).select("path").collect()
-    if not rows:
-        raise FileNotFoundError(f"{dataset} was never published under {root}")
-    return spark.read.parquet(rows[0]["path"])
+        df.write.parquet(f"{root}/_runs/{run}/{name}")
+        written[name] = spark.read.parquet(f"{root}/_runs/{run}/{name}")
+    for name, df in written.items():
+        df.write.parquet(f"{root}/_ready/{run}/{name}")
+    for name in datasets:
+        if name in names_in(spark, root):
+            _move(spark, f"{root}/{name}", f"{root}/_replaced/{run}/{name}")
+        _move(spark, f"{root}/_ready/{run}/{name}", f"{root}/{name}")
+    return written
 
 
 COMMIT = T.StructType([T.StructField("version", T.LongType())])
@@ -90,15 +87,13 @@ class VersionedTable:
         self.spark, self.path = spark, path.rstrip("/")
 
     def latest(self, before: int | None = None) -> int | None:
-        try:
-            commits = self.spark.read.schema(COMMIT).parquet(f"{self.path}/commits/*")
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return None
-            raise
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        return commits.agg(F.max("version")).collect()[0][0]
+        """The newest committed version, or the newest below ``before``."""
+        commits = f"{self.path}/commits"
+        for name in sorted(names_in(self.spark, commits), reverse=True):
+            version = int(name.removeprefix("v"))
+            if (before is None or version < before) and "_SUCCESS" in names_in(self.spark, f"{commits}/{name}"):
+                return version
+        return None
 
     def read(self, version: int | None = None, before: int | None = None) -> DataFrame | None:
         v = version if version is not None else self.latest(before)
@@ -109,29 +104,9 @@ class VersionedTable:
         (self.spark.createDataFrame([(version,)], COMMIT).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/commits/v{version:012d}"))
 
-
-class ChangeLogTable:
-    """Per-batch rows of a keyed table: batch n writes only the keys it changed to
-    ``changes/b=<n>``, then ``commits/v<n>``. ``newest`` gives, per key, the row of
-    the newest committed batch, so a batch writes in proportion to the keys it
-    touched and a replayed batch rewrites its own files with the same rows."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        self.spark, self.path, self.key = spark, path.rstrip("/"), key
-        self.commits = VersionedTable(spark, path)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch; the argument order is that of ``foreachBatch``."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/changes/b={batch_id}")
-        (self.spark.createDataFrame([(batch_id,)], COMMIT).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.path}/commits/v{batch_id:012d}"))
-
-    def newest(self) -> DataFrame | None:
-        last = self.commits.latest()
-        if last is None:
-            return None
-        changes = self.spark.read.parquet(f"{self.path}/changes").where(F.col("b") <= F.lit(last))
-        cols = [c for c in changes.columns if c not in (self.key, "b")]
-        return (changes.groupBy(self.key)
-                .agg(F.max_by(F.struct(*cols), F.col("b")).alias("_row"))
-                .select(self.key, "_row.*"))
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version; the table as this run wrote it."""
+        latest = self.latest()
+        version = 0 if latest is None else latest + 1
+        self.write(version, df)
+        return self.read(version)

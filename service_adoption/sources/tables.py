@@ -39,21 +39,22 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_source(spark: SparkSession, folder: str, name: str,
-                schema: T.StructType | None = None, strict: bool = False) -> DataFrame:
+_checked: set[tuple[str, str]] = set()
+
+
+def read_source(spark: SparkSession, folder: str, name: str, strict: bool = False) -> DataFrame:
     """One source table read under its declared schema.
 
-    ``strict=True`` first compares the stored schema with the declared one and fails
-    on a missing column or a changed type; loads use it. Otherwise the declared
-    schema is handed to the reader, which needs no footer pass: a changed type still
-    fails when the column is read.
+    The stored schema is compared with the declared one the first time that an
+    application reads the table, and every time with ``strict=True``, which loads use; a
+    missing column or a changed type raises SchemaMismatch.
     """
-    declared = schema if schema is not None else schemas.SOURCE_SCHEMAS[name]
     path = source_path(folder, name)
-    if strict:
-        df = spark.read.parquet(path)
-        check_schema(name, df.schema, declared)
-        return df.select(*[F.col(f.name) for f in declared.fields])
+    declared = schemas.SOURCE_SCHEMAS[name]
+    read = (spark.sparkContext.applicationId, path)
+    if strict or read not in _checked:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _checked.add(read)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -1,14 +1,11 @@
 """Daily lease-event counts from the live event stream.
 
 An event is on time when its earliest delivery arrives within ``allowed_lateness``
-of the event. Any on-time delivery implies the earliest one is on time too, so the
-on-time events are exactly the distinct event ids among on-time deliveries: the
-stream keeps only those and drops repeated ids with Spark's streaming
-deduplication state. Each batch therefore holds events never counted before; it
-appends their ids to the counted-event table and adds their per-day counts to the
-daily table. The result is independent of arrival order, batch boundaries and
-restarts. A second stream sets late deliveries aside once per id; read through
-``late_events_result`` they are exactly the events that were never on time.
+of the event. The stream keeps each event's earliest delivery in a table with one part
+per event day, where redeliveries meet it again. A batch rewrites the days it has events
+for, then takes these days' counts and late events from the rows just written. Days that
+receive nothing any more are never read again, so the work of a batch doesn't grow with the
+feed's history, and the result is independent of arrival order, batches and restarts.
 """
 
 from __future__ import annotations
@@ -18,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from service_adoption.config import DEFAULT, Config
+from service_adoption.plans.changefeed import lease_event_dedup
 from service_adoption.sources import schemas
-from service_adoption.sources.sinks import VersionedTable
-from service_adoption.streaming.maintained import add_counts, file_stream
+from service_adoption.sources.keyed import KeyedTable
+from service_adoption.streaming.maintained import file_stream
 
 KEYS = ["event_date", "event_type"]
 
@@ -31,42 +29,42 @@ def _late(cfg: Config):
     return F.col("received_at") > F.col("event_time") + lateness
 
 
+def _by_event_day(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, "event_id", part=F.unix_date(F.to_date("event_time")))
+
+
+def _daily(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, "event_date", part=F.unix_date("event_date"))
+
+
 def start_event_daily(spark: SparkSession, landing: str, out: str, late_out: str,
                       checkpoint: str, cfg: Config = DEFAULT,
-                      files_per_batch: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the counting query and the late-delivery query; both run to the end of
-    the input present at start. Counted event ids go to ``<out>/counted``."""
+                      files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the query; it runs to the end of the input present at start. First deliveries
+    go to ``<out>/events``, counts to ``<out>/daily``, and late events to ``late_out``."""
     events = file_stream(spark, landing, schemas.LEASING_EVENTS, files_per_batch)
-    late = _late(cfg)
-    first_on_time = (events.where(~late).dropDuplicates(["event_id"])
-                     .select("event_id", F.to_date("event_time").alias("event_date"), "event_type"))
-    daily = VersionedTable(spark, out)
+    first, daily, late = _by_event_day(spark, f"{out}/events"), _daily(spark, f"{out}/daily"), _by_event_day(spark, late_out)
+
+    def earliest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return lease_event_dedup(batch if current is None else current.unionByName(batch))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counted/b={batch_id}")
-        delta = batch.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("events"))
-        daily.write(batch_id, add_counts(daily.read(before=batch_id), delta, KEYS, ["events"]))
+        days = first.merge(batch_id, batch, earliest)
+        rows = first.read(days)
+        if rows is not None:
+            counts = (rows.where(~_late(cfg)).groupBy(F.to_date("event_time").alias("event_date"), "event_type")
+                      .agg(F.count(F.lit(1)).alias("events")))
+            daily.write_parts(batch_id, counts, days)
+            late.write_parts(batch_id, rows.where(_late(cfg)), days)
 
-    counting = (first_on_time.writeStream.outputMode("append").foreachBatch(each_batch)
-                .option("checkpointLocation", f"{checkpoint}/counts")
-                .trigger(availableNow=True).start())
-    late_rows = (events.where(late).dropDuplicates(["event_id"]).writeStream
-                 .format("parquet").option("path", late_out)
-                 .option("checkpointLocation", f"{checkpoint}/late")
-                 .outputMode("append").trigger(availableNow=True).start())
-    return counting, late_rows
+    return (events.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def event_daily_result(spark: SparkSession, out: str) -> DataFrame:
-    return VersionedTable(spark, out).read().select(*KEYS, "events")
-
-
-def late_events_result(spark: SparkSession, out: str, late_out: str) -> DataFrame:
-    """Late deliveries of events that no on-time delivery counted, one row per event."""
-    last = VersionedTable(spark, out).latest()
-    late = spark.read.schema(schemas.LEASING_EVENTS).parquet(late_out)
-    if last is None:
-        return late
-    counted = (spark.read.parquet(f"{out}/counted").where(F.col("b") <= F.lit(last))
-               .select(F.col("event_id").alias("_counted")))
-    return late.join(counted, late["event_id"] == counted["_counted"], "left_anti")
+    return _daily(spark, f"{out}/daily").read().select(*KEYS, "events")
+
+
+def late_events(spark: SparkSession, late_out: str) -> DataFrame | None:
+    """The events that were never on time, as first delivered; None if there are none."""
+    return _by_event_day(spark, late_out).read()

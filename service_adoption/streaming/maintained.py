@@ -1,11 +1,10 @@
 """Micro-batch plumbing shared by the streaming jobs.
 
-The monthly datasets and the daily event counts are written through
-``foreachBatch`` into a ``VersionedTable``: batch n reads the newest version before
-n, merges the batch into it and writes version n. A batch replayed after a failure
-therefore rebuilds the same version from the same input, and the query's
-checkpoint records which input is done. (The keyed upserts write change files
-instead; see ``upserts``.)
+The monthly datasets are written through ``foreachBatch`` into a ``VersionedTable``:
+batch n reads the newest version before n, merges the batch into it and writes version n.
+A batch replayed after a failure therefore rebuilds the same version from the same input,
+and the query's checkpoint records which input is done. (Tables of events, leases and
+contracts are merged part by part instead; see ``events`` and ``upserts``.)
 """
 
 from __future__ import annotations

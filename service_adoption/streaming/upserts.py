@@ -1,59 +1,68 @@
-"""Change feeds applied as streams to their base tables.
+"""Change feeds merged into their tables as streams.
 
 The per-key reduction of the batch jobs (the winning contract change, the latest
-lease events) runs as a streaming aggregation, so Spark's state store holds one
-row per key, deletes included, and emits the new value of every key a batch
-touched. Each batch only logs those values, so it neither reads the base table
-nor writes more than the keys it touched; reading the table applies the newest
-logged value per key to the base table with the batch merge itself. Since every
-emitted value is the reduction over all input so far, the final table equals the
-batch merge whatever the batch split, replays or restarts.
+lease events) runs as a streaming aggregation, so Spark's state store holds one row
+per key and emits the new value of every key a batch touched. Each batch merges
+those values into the table, rewriting only the parts that hold these keys. A table
+row keeps its base row and its newest value beside the merged row, and both batch
+and stream derive the merged row by the same expression, so the table always equals
+the batch merge of the input so far, whatever the batch split, replays or restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from service_adoption.plans import changefeed
 from service_adoption.sources import schemas
-from service_adoption.sources.sinks import ChangeLogTable
+from service_adoption.sources.keyed import KeyedTable, replace_rows
 from service_adoption.streaming.maintained import file_stream
 
 
 def start_contract_upsert(spark: SparkSession, landing: str, base: DataFrame, out: str,
                           checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
-    """Maintain the winning change per contract under ``out`` from change files in
-    ``landing``; ``contract_upsert_result`` gives the merged contract table."""
+    """Merge change files from ``landing`` into the contract table under ``out``, which starts as ``base``."""
     changes = file_stream(spark, landing, schemas.CONTRACT_CHANGES, files_per_batch)
-    log = ChangeLogTable(spark, out, "contract_id")
-    return _run(changefeed.winning_changes(changes), log, checkpoint)
-
-
-def contract_upsert_result(spark: SparkSession, out: str, base: DataFrame) -> DataFrame:
-    winners = ChangeLogTable(spark, out, "contract_id").newest()
-    if winners is None:
-        return base
-    return changefeed.apply_contract_changes(base, winners)
+    return _run(changefeed.winning_changes(changes), "contract_id", base, changefeed.contract_after,
+                KeyedTable(spark, out, "key"), checkpoint)
 
 
 def start_lease_state(spark: SparkSession, landing: str, base: DataFrame, out: str,
                       checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
-    """Maintain the per-lease event summary under ``out`` from event files in
-    ``landing``; ``lease_state_result`` gives the updated lease table."""
+    """Merge event files from ``landing`` into the lease table under ``out``, which starts as ``base``."""
     events = file_stream(spark, landing, schemas.LEASING_EVENTS, files_per_batch)
-    log = ChangeLogTable(spark, out, "lease_id")
-    return _run(changefeed.lease_event_summary(events), log, checkpoint)
+    return _run(changefeed.lease_event_summary(events), "lease_id", base.select(*changefeed.LEASE_BASE),
+                changefeed.lease_after, KeyedTable(spark, out, "key"), checkpoint)
+
+
+def merged_table(spark: SparkSession, out: str) -> DataFrame:
+    """The table under ``out`` after the newest batch; deleted rows are gone."""
+    return KeyedTable(spark, out, "key").read().where(F.col("row").isNotNull()).select("row.*")
+
 
+def _run(stream: DataFrame, key: str, base: DataFrame, after: Callable[[Column, Column], Column],
+         table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Starts the stream; version 0 of the table is the base, batch n writes version n + 1."""
+    no_base = F.lit(None).cast(base.schema)
+    no_change = F.lit(None).cast(stream.schema)
+    row = after(F.col("base"), F.col("change")).alias("row")
+    if table.latest() is None:
+        start = base.select(F.col("id").alias("key"), F.struct(*base.columns).alias("base"), no_change.alias("change"))
+        table.merge(0, start.select("*", row), replace_rows("key"))
 
-def lease_state_result(spark: SparkSession, out: str, base: DataFrame) -> DataFrame:
-    summary = ChangeLogTable(spark, out, "lease_id").newest()
-    if summary is None:
-        summary = changefeed.lease_event_summary(base.sparkSession.createDataFrame(
-            [], schemas.LEASING_EVENTS))
-    return changefeed.apply_lease_events(base, summary)
+    def apply(current: DataFrame | None, changes: DataFrame) -> DataFrame:
+        new = changes.select("key", F.col("change").alias("new"))
+        rows = (new.select("key", no_base.alias("base"), F.col("new").alias("change")) if current is None else
+                current.join(new, "key", "full").select("key", "base", F.coalesce("new", "change").alias("change")))
+        return rows.select("*", row)
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select(F.col(key).alias("key"), F.struct(*batch.columns).alias("change"))
+        table.merge(batch_id + 1, changes, apply)
 
-def _run(stream: DataFrame, log: ChangeLogTable, checkpoint: str) -> StreamingQuery:
-    return (stream.writeStream.outputMode("update").foreachBatch(log.write)
+    return (stream.writeStream.outputMode("update").foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

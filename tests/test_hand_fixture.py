@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from service_adoption.config import DEFAULT
-from service_adoption.plans import concentration, current, legacy, quality, rates, rollout
+from service_adoption.plans import concentration, current, employers, legacy, quality, rates, rollout
 from tests.fixture_tables import fixture_tables
 
 D = dt.date
@@ -122,3 +122,72 @@ def test_conversion_rates_any_package(t):
     assert got[("legacy", JUL)] == (2, 3)
     assert got[("legacy", AUG)] == (1, 1)
     assert got[("current", JUL)] == (1, 3)
+
+
+def as_of(day):
+    return dataclasses.replace(DEFAULT, as_of=day)
+
+
+def unordered(df):
+    return sorted(rows(df), key=str)
+
+
+def test_week_buckets_inside_the_reporting_month(t):
+    monday = D(2025, 6, 23)
+    assert unordered(legacy.legacy_leases_mixed_grain(t, as_of(D(2025, 6, 30)))) == [(monday, 3), (JUL, 1)]
+    assert unordered(legacy.legacy_leases_mixed_grain(t)) == [(JUN, 3), (JUL, 1)]
+    assert rows(current.new_contracts_mixed_grain(t, as_of(D(2025, 6, 1)))) == [(monday, 1, 20)]
+    # Sunday the 20th and Monday the 21st fall into different weeks.
+    assert unordered(current.current_leases_mixed_grain(t, as_of(D(2025, 7, 31)))) == [
+        (JUN, 1), (D(2025, 7, 7), 1), (D(2025, 7, 14), 1), (D(2025, 7, 21), 1), (AUG, 1)]
+    assert unordered(current.eligible_employees_mixed_grain(t, as_of(D(2025, 7, 1)))) == [
+        (None, 20), (D(2025, 7, 7), 50), (DEC, None)]
+
+
+def test_leases_created_on_the_service_start_day_are_left_out(t):
+    assert unordered(legacy.legacy_leases_excluding_start_day(t)) == [(JUL, 3), (AUG, 1)]
+    # Lease g was created on its employer's consent day.
+    assert unordered(current.current_leases_excluding_start_day(t)) == [(None, 1), (JUL, 2), (SEP, 1)]
+
+
+def test_splits_by_package_and_version(t):
+    assert unordered(legacy.legacy_contract_tier_split(t)) == [(JUN, 0, 0, 0, 1), (JUL, 0, 0, 0, 0)]
+    assert unordered(current.current_leases_by_package(t)) == sorted([
+        (None, None, 2), (1, "Plan Inspection", 1), (3, "Plan FullService", 1), (4, "Plan Basis", 1),
+        (5, "Plan Komfort", 1), (8, None, 1)], key=str)
+    # Lease d, created at eight on the cutover day, passes the gate at midnight.
+    assert unordered(current.lease_split_by_version(t)) == [("1.0", 5, 4, 0, 0, 0, 1), ("2.0", 7, 2, 1, 1, 0, 2)]
+    assert unordered(current.package_tier_audit(t)) == [
+        (1, "Plan Inspection", True, 0, True, 1), (2, "Plan Other", True, 0, False, 0),
+        (3, "Plan FullService", True, 0, True, 1), (4, "Plan Basis", True, 1, False, 1),
+        (5, "Plan Komfort", True, 1, False, 1), (6, "Plan Unlimited", True, 1, False, 0),
+        (7, "Plan Komfort Plus", True, 1, False, 0), (8, None, False, 0, False, 1)]
+
+
+def test_eligible_employees_over_time(t):
+    assert rows(current.eligible_employees_cumulative(t)) == [(JUL, 50, 50), (DEC, None, 50)]
+    # Contract 4, signed on the cutover day itself, is no migrated one.
+    assert unordered(current.eligible_employees_migrated(t)) == [(JUL, 1, 50), (DEC, 1, None)]
+
+
+def test_employer_views(t):
+    assert unordered(employers.employer_migration_status(t)) == [
+        (1, "Alpha", 2, 1, 1, 1, 120, 20, 3, 1), (2, "Beta", 2, 1, 1, 0, 50, None, 1, 0),
+        (3, "Gamma", 1, 0, 1, 1, 50, 50, 0, 6)]
+    assert rows(employers.booking_rate_by_size_band(t)) == [("10-99", 2, 7, 5, 5 / 7)]
+    assert unordered(employers.time_to_first_lease(t)) == [
+        (D(2025, 1, 1), 1, 0, None, 0, 0), (JUL, 1, 1, 0.0, 1, 1), (DEC, 1, 0, None, 0, 0)]
+
+
+def test_employers_entered_more_than_once(spark):
+    """Made-up names: composed and decomposed letters, case, white space and sharp s agree; accents count."""
+    partners = spark.createDataFrame(
+        [(5, "M\u00fcller  GmbH"), (2, " mu\u0308ller\u00a0gmbh\t"), (3, "Muller GmbH"), (7, "Stra\u00dfe"), (8, "STRASSE"),
+         (9, None), (10, " "), (11, "")], "id long, name string")
+    contracts = spark.createDataFrame(
+        [(1, 5, 10), (2, 2, None), (3, 2, 7), (4, 9, None), (5, None, 100), (6, 99, 100)],
+        "id long, partner_id long, authorised_employee_count int")
+    mapping = employers.employer_mapping(partners)
+    assert {r.id: r.employer_id for r in mapping.collect()} == {5: 2, 2: 2, 3: 3, 7: 7, 8: 7, 9: 9, 10: 10, 11: 11}
+    got = {r.employer_id: tuple(r)[2:] for r in employers.employer_master(mapping, contracts).collect()}
+    assert got == {2: (2, 3, 17), 3: (1, 0, 0), 7: (2, 0, 0), 9: (1, 1, 0), 10: (1, 0, 0), 11: (1, 0, 0)}

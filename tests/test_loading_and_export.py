@@ -4,6 +4,7 @@ the CSV export round trip and the all-or-nothing dashboard refresh."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from service_adoption import jobs
 from service_adoption.plans import legacy
 from service_adoption.sources import loading, sinks
+from service_adoption.sources.keyed import KeyedTable, replace_rows
 from service_adoption.sources.tables import SchemaMismatch, read_source, read_tables
 from tests.conftest import data_folder
 
@@ -57,15 +59,7 @@ def test_load_lookups_counts_add_up(spark, scratch):
         assert r.rows_in == r.rows_kept + r.rows_quarantined
 
 
-def test_incremental_load_survives_a_stop_before_commit(spark, scratch):
-    src = data_folder("sf0.001")
-    job = loading.IncrementalLeaseLoad(spark, src, scratch, span=dt.timedelta(days=90))
-    assert job.run_once() and job.run_once()
-    # Stop after writing the next run's table but before recording its mark.
-    assert job.write_run() is not None
-    restarted = loading.IncrementalLeaseLoad(spark, src, scratch, span=dt.timedelta(days=90))
-    restarted.run_until_current()
-    table = restarted.table()
+def _holds_every_lease(spark, src, table):
     raw = read_source(spark, src, "lr_contract_leasing")
     assert table.count() == table.select("lease_id").distinct().count() == raw.count()
     mismatched = (table.alias("t").join(raw.alias("r"), F.col("t.lease_id") == F.col("r.id"))
@@ -73,11 +67,42 @@ def test_incremental_load_survives_a_stop_before_commit(spark, scratch):
     assert mismatched.count() == 0
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
+def test_incremental_load_is_complete_in_every_time_zone(spark, scratch, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        src = data_folder("sf0.001")
+        _holds_every_lease(spark, src, loading.incremental_lease_load(spark, src, scratch, dt.timedelta(days=180)))
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_incremental_load_survives_a_stop_before_commit(spark, scratch):
+    src = data_folder("sf0.001")
+    job = loading.IncrementalLeaseLoad(spark, src, scratch, span=dt.timedelta(days=300))
+    assert job.run_once()
+    # A run stopped after writing rows of the next version, but before its commit.
+    next_version = job.store.latest() + 1
+    job.table().limit(5).write.parquet(f"{scratch}/data/v={next_version}/part=0")
+    restarted = loading.IncrementalLeaseLoad(spark, src, scratch, span=dt.timedelta(days=300))
+    restarted.run_until_current()
+    _holds_every_lease(spark, src, restarted.table())
+
+
+def test_a_run_that_does_not_move_the_mark_fails(spark, scratch, monkeypatch):
+    job = loading.IncrementalLeaseLoad(spark, data_folder("sf0.001"), scratch, span=dt.timedelta(days=300))
+    monkeypatch.setattr(job.store, "merge", lambda *_: None)
+    with pytest.raises(RuntimeError):
+        job.run_until_current()
+
+
 def test_export_round_trip(spark, scratch):
     t = read_tables(spark, data_folder("odd"))
     df = legacy.legacy_conversion_dataset(t)
-    sinks.export_csv(df, f"{scratch}/export")
-    sinks.export_csv(df, f"{scratch}/export")
+    sinks.export_csv(df, f"{scratch}/export", single_file=True)
+    sinks.export_csv(df, f"{scratch}/export", single_file=True)
     back = sinks.read_csv(spark, f"{scratch}/export", df.schema)
     assert back.collect() == df.collect()
     header = spark.read.text(f"{scratch}/export").first()[0]
@@ -90,20 +115,21 @@ def test_dashboard_refresh_is_all_or_nothing(spark, scratch):
     first = {r.dataset: r.row_count for r in jobs.dashboard_refresh(spark, src, out).collect()}
     assert set(first) == {"legacy_conversion_dataset", "current_conversion_dataset",
                           "current_conversion_aligned", "conversion_rates"}
+    jobs.dashboard_refresh(spark, src, out)
     for name, n in first.items():
-        assert sinks.read_published(spark, out, name).count() == n
+        assert spark.read.parquet(f"{out}/{name}").count() == n
     missing = f"{scratch}/missing"
     spark.read.parquet(f"{src}/lr_contract.parquet").write.parquet(f"{missing}/lr_contract.parquet")
     with pytest.raises(Exception):
         jobs.dashboard_refresh(spark, missing, out)
     for name, n in first.items():
-        assert sinks.read_published(spark, out, name).count() == n
+        assert spark.read.parquet(f"{out}/{name}").count() == n
 
 
 def test_export_writes_iso_dates_and_empty_nulls(spark, scratch):
     from tests.fixture_tables import fixture_tables
     df = legacy.legacy_conversion_dataset(fixture_tables(spark))
-    sinks.export_csv(df, f"{scratch}/fixture_export")
+    sinks.export_csv(df, f"{scratch}/fixture_export", single_file=True)
     lines = [r[0] for r in spark.read.text(f"{scratch}/fixture_export").collect()]
     assert lines == [",".join(df.columns), "2025-07-01,3,3,2,0,1,2,0,1", "2025-08-01,1,,0,1,0,,,"]
 
@@ -119,11 +145,27 @@ def test_versioned_table_ignores_a_version_without_commit(spark, scratch):
     assert table.latest() == 1 and table.latest(before=1) == 0
 
 
-def test_change_log_keeps_the_newest_row_per_key_and_replays_harmlessly(spark, scratch):
-    log = sinks.ChangeLogTable(spark, f"{scratch}/log", "k")
-    assert log.newest() is None
-    log.write(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0)
-    log.write(spark.createDataFrame([(2, "c")], "k long, v string"), 1)
-    before = sorted(tuple(r) for r in log.newest().collect())
-    log.write(spark.createDataFrame([(2, "c")], "k long, v string"), 1)
-    assert before == sorted(tuple(r) for r in log.newest().collect()) == [(1, "a"), (2, "c")]
+def test_an_earlier_result_can_still_be_read_after_the_next_run(spark):
+    for job in (jobs.legacy_conversion_dataset, jobs.contract_snapshot_upsert, jobs.export_conversion_dataset):
+        first = job(spark, data_folder("sf0.001"))
+        second = job(spark, data_folder("sf0.001"))
+        assert first.count() == second.count() > 0
+
+
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, scratch):
+    table = KeyedTable(spark, scratch, "k", parts=8)
+    assert table.read() is None
+    table.merge(0, spark.createDataFrame([(i, "old") for i in range(50)], "k long, v string"), replace_rows("k"))
+    change = spark.createDataFrame([(7, "new"), (99, "new")], "k long, v string")
+    for _ in range(2):  # a replayed version changes nothing
+        table.merge(1, change, replace_rows("k"))
+        assert dict(map(tuple, table.read().select("k", "v").collect())) == {i: "old" for i in range(50)} | {7: "new", 99: "new"}
+    assert len([n for n in sinks.names_in(spark, f"{scratch}/data/v=1") if n.startswith("part=")]) <= 2
+
+
+@pytest.mark.parametrize("report", [jobs.legacy_leases_monthly_optional, jobs.new_contracts_monthly])
+def test_reports_fail_on_a_missing_column(spark, scratch, report):
+    src = _copy_with(spark, data_folder("sf0.001"), f"{scratch}/src", "lr_contract",
+                     lambda df: df.drop("is_bike_service_mandatory"))
+    with pytest.raises(SchemaMismatch, match="is_bike_service_mandatory"):
+        report(spark, src)

@@ -24,6 +24,8 @@ REPORTS = [
     "top_contracts_detail", "cumulative_employees", "employee_coverage", "employee_coverage_approx",
     "employee_size_histogram", "contract_size_quantiles_approx", "legacy_package_audit",
     "orphan_lease_audit", "duplicate_key_audit", "contract_history", "lease_state_upsert",
+    "consent_lag_by_month", "booking_before_after_migration", "offer_adoption_history",
+    "bookings_by_offer_at_booking", "package_retention",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -79,3 +81,16 @@ def test_running_total_window_is_above_the_histogram(spark):
     lines = physical.splitlines()
     first_window = next(i for i, line in enumerate(lines) if "Window" in line)
     assert any("HashAggregate" in line for line in lines[first_window:])
+
+
+def test_leases_are_shuffled_once(spark):
+    """With broadcasts off, as for large contract tables, only the join moves lease rows."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        physical = plan_of(legacy.legacy_leases_monthly(read_tables(spark, data_folder("sf0.001")))).split("\n\n")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = physical.splitlines()
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    assert sum("Exchange" in line for line in lines[join:]) == 2  # one for the leases, one for the contracts
+    assert sum("Aggregate" in line for line in lines[join:]) == 0

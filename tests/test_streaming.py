@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from service_adoption.plans import changefeed, current, legacy
+from service_adoption.sources.keyed import KeyedTable
 from service_adoption.sources.tables import contracts_from_source, read_source, read_tables
 from service_adoption.streaming import conversion, events, upserts
 from tests.conftest import data_folder
@@ -66,7 +67,7 @@ def test_contract_upsert_stream_equals_batch_merge(spark, scratch):
     land_in_two_parts(feed, f"{scratch}/landing", lambda: upserts.start_contract_upsert(
         spark, f"{scratch}/landing", base, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1),
         order_col="received_at")
-    same(upserts.contract_upsert_result(spark, f"{scratch}/out", base),
+    same(upserts.merged_table(spark, f"{scratch}/out"),
          changefeed.contract_snapshot_upsert(base, feed))
 
 
@@ -77,7 +78,7 @@ def test_lease_state_stream_equals_batch_update(spark, scratch):
     land_in_two_parts(feed, f"{scratch}/landing", lambda: upserts.start_lease_state(
         spark, f"{scratch}/landing", base, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1),
         order_col="received_at")
-    same(upserts.lease_state_result(spark, f"{scratch}/out", base),
+    same(upserts.merged_table(spark, f"{scratch}/out"),
          changefeed.lease_state_upsert(base, feed))
 
 
@@ -94,7 +95,7 @@ def test_event_daily_counts_each_on_time_event_once(spark, scratch):
     expected = (on_time.groupBy(F.to_date("event_time").alias("event_date"), "event_type")
                 .agg(F.count(F.lit(1)).alias("events")))
     same(got, expected)
-    late = events.late_events_result(spark, f"{scratch}/out", f"{scratch}/late")
+    late = events.late_events(spark, f"{scratch}/late")
     expected_late = first.where(F.col("received_at") > F.col("event_time") + F.expr("INTERVAL 3 DAYS"))
     assert sorted(r.event_id for r in late.collect()) == sorted(
         r.event_id for r in expected_late.collect())
@@ -113,3 +114,30 @@ def test_replayed_batch_rewrites_the_same_version(spark, scratch):
     start().awaitTermination()
     after = rows_of(conversion.legacy_conversion_result(spark, f"{scratch}/out").collect())
     assert before == after
+
+
+def test_a_batch_replayed_after_its_table_commit_changes_nothing(spark, scratch, monkeypatch):
+    """The stream stops between the table's commit and its own checkpoint's, then runs the batch again."""
+    src = data_folder("odd")
+    base, feed = read_source(spark, src, "lr_contract"), read_source(spark, src, "contract_changes")
+    feed.repartition(3).write.parquet(f"{scratch}/landing")
+
+    def start():
+        return upserts.start_contract_upsert(spark, f"{scratch}/landing", base, f"{scratch}/out", f"{scratch}/ck",
+                                             files_per_batch=1)
+    merge, done = KeyedTable.merge, []
+
+    def merge_then_stop(self, version, *args):
+        merge(self, version, *args)
+        if version == 2 and not done:
+            done.append(version)
+            raise RuntimeError("stopped after the table's commit")
+
+    monkeypatch.setattr(KeyedTable, "merge", merge_then_stop)
+    with pytest.raises(Exception, match="stopped after"):
+        start().awaitTermination()
+    assert KeyedTable(spark, f"{scratch}/out", "key").latest() == 2
+    committed = upserts.merged_table(spark, f"{scratch}/out").count()
+    assert committed > 0
+    start().awaitTermination()
+    same(upserts.merged_table(spark, f"{scratch}/out"), changefeed.contract_snapshot_upsert(base, feed))
