@@ -16,7 +16,7 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Short notices as they stand in file headers and licence files, by SPDX identifier.
@@ -52,17 +52,22 @@ class Templates:
             vector = {t: n * self.idf[t] / size for t, n in c.items()}
             self.vectors.append(vector)
             rest = 1.0
-            for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+            # Rare terms first and long ones next, as other text has these least.
+            for term, weight in sorted(vector.items(), key=lambda x: (-self.idf[x[0]], -len(x[0]), x[0])):
                 if rest >= threshold ** 2:
                     self.telling.add(term)
                     rest -= weight ** 2
 
+    def may_match(self, line: str) -> Column:
+        """Whether the column has a telling term; no other line can reach the threshold."""
+        telling = "|".join(map(re.escape, sorted(self.telling)))
+        return F.lower(line).rlike(rf"(?<![a-z0-9])(?:{telling})(?![a-z0-9])")
+
 
 def notices(lines: DataFrame, templates: Templates, threshold: float) -> DataFrame:
     """The best template of each different ``line`` that reaches the threshold: line, licence, similarity."""
-    telling = "|".join(map(re.escape, sorted(templates.telling)))
     idf = F.create_map(*[F.lit(x) for pair in templates.idf.items() for x in pair])
-    terms = (lines.where(F.lower("line").rlike(rf"(?<![a-z0-9])(?:{telling})(?![a-z0-9])")).select("line").distinct()
+    terms = (lines.where(templates.may_match("line")).select("line").distinct()
              .select("line", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(TERM), 0)).alias("term"))
              .groupBy("line", "term").count()
              .withColumn("weight", F.col("count") * F.coalesce(F.try_element_at(idf, F.col("term")), F.lit(OTHER_IDF))))
@@ -86,7 +91,7 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     texts have no notice, and rows with a null path get no licence. Other columns are not read.
     """
     known = Templates(templates, threshold)
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line"))
+    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).where(known.may_match("line"))
     own = (lines.join(notices(lines, known, threshold), "line")
            .groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("own")))
     directory = F.regexp_replace("path", "/?[^/]*$", "")
