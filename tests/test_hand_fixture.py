@@ -129,7 +129,8 @@ def as_of(day):
 
 
 def unordered(df):
-    return sorted(rows(df), key=str)
+    """Rows in the order of their values, NULLs first."""
+    return sorted(rows(df), key=lambda r: [(v is not None, v) for v in r])
 
 
 def test_week_buckets_inside_the_reporting_month(t):
@@ -152,9 +153,9 @@ def test_leases_created_on_the_service_start_day_are_left_out(t):
 
 def test_splits_by_package_and_version(t):
     assert unordered(legacy.legacy_contract_tier_split(t)) == [(JUN, 0, 0, 0, 1), (JUL, 0, 0, 0, 0)]
-    assert unordered(current.current_leases_by_package(t)) == sorted([
+    assert unordered(current.current_leases_by_package(t)) == [
         (None, None, 2), (1, "Plan Inspection", 1), (3, "Plan FullService", 1), (4, "Plan Basis", 1),
-        (5, "Plan Komfort", 1), (8, None, 1)], key=str)
+        (5, "Plan Komfort", 1), (8, None, 1)]
     # Lease d, created at eight on the cutover day, passes the gate at midnight.
     assert unordered(current.lease_split_by_version(t)) == [("1.0", 5, 4, 0, 0, 0, 1), ("2.0", 7, 2, 1, 1, 0, 2)]
     assert unordered(current.package_tier_audit(t)) == [
