@@ -26,8 +26,41 @@ def test_notices_and_inheritance(spark):
     files = spark.createDataFrame(rows, "doc_id long, path string, text string, licence string")
     got = {r.doc_id: (r.licence, r.origin) for r in licences.scan_licences(files).collect()}
     assert got == {0: ("MIT", "notice"), 1: ("GPL-3.0", "inherited"), 2: ("GPL-3.0", "notice"), 3: ("Apache-2.0", "notice"),
-                   4: ("GPL-3.0", "inherited"), 5: ("GPL-3.0", "inherited"), 6: ("MIT", "inherited"),
-                   7: ("MIT", "inherited"), 8: ("MIT", "inherited"), 9: (None, None)}
+                   4: ("GPL-3.0", "inherited"), 5: ("GPL-3.0", "inherited"), 6: (None, None),
+                   7: (None, None), 8: (None, None), 9: (None, None)}
+
+
+def found(spark, texts):
+    """The licence of each text, each as a source file of its own."""
+    files = spark.createDataFrame([(i, f"{i}/main.c", t) for i, t in enumerate(texts)], "doc_id long, path string, text string")
+    return [r.licence for r in licences.scan_licences(files).orderBy("doc_id").collect()]
+
+
+def test_whole_licence_texts_are_told_apart(spark):
+    texts = licences.licence_texts()
+    assert found(spark, [f"Copyright (c) 2020 A. Name\n\n{text}\nint main() {{}}" for _, text in texts]) == [name for name, _ in texts]
+
+
+def test_headers_and_notices_across_lines_and_in_long_lines(spark):
+    mit = dict(licences.licence_texts())["MIT"]
+    gpl = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version. */"""
+    other = "some quite different words that stand around it on the very same long line of this file"
+    cases = [(gpl.format("", 3), "GPL-3.0"), (gpl.format("", 2), "GPL-2.0"), (gpl.format("Lesser ", 3), "LGPL-3.0"),
+             ("# Licensed under the GNU General\n# Public License, version 3", "GPL-3.0"),
+             (f"{other} Released under the MIT License {other}", "MIT"), (mit[:mit.index("THE SOFTWARE IS")] + mit[-500:], "MIT"),
+             ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("// SPDX-License-Identifier: EPL-2.0", None),
+             (f"{other}: license, copyright, version 2.0 of the public terms", None)]
+    assert found(spark, [text for text, _ in cases]) == [name for _, name in cases]
+
+
+def test_only_licence_files_stop_inheritance(spark):
+    rows = [("LICENSE", "Released under the MIT License"), ("a/license.py", "import this"), ("a/x.py", ""),
+            ("b/LICENSE-OURS", "All rights reserved"), ("b/c/x.py", "")]
+    files = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, path string, text string")
+    assert [r.licence for r in licences.scan_licences(files).orderBy("doc_id").collect()] == ["MIT", "MIT", "MIT", None, None]
 
 
 def plain_cosines(line):
