@@ -1,4 +1,4 @@
-"""Pieces that several corpus operators share: reading a table, survivors by id, word splitting."""
+"""Pieces that several corpus operators share: reading a table, surviving documents, word splitting."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -32,14 +32,18 @@ def once_per_process(make: Callable, *arguments: str) -> object:
     return kept[key]
 
 
-def keep_documents(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``kept_ids``, with unchanged columns.
+def document_key() -> Column:
+    """What tells a document from others: its text's digest and its doc_id, if it has one."""
+    return F.concat_ws("/", F.sha2(F.coalesce("text", F.lit("")), 256), F.col("doc_id").cast("string"))
 
-    Rows that repeat a doc_id are one document, so one of them stays. The window works on the
-    join's own partitioning and order, so it adds no shuffle.
+
+def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``document_key`` is in the column ``key`` of ``kept``, with unchanged columns.
+
+    Rows with the same key are one document, so one of them stays. They are reduced before the
+    shuffle, so a text that many rows without a doc_id repeat doesn't meet in one task, and the
+    join works on the window's own partitioning.
     """
-    ids = kept_ids.select(F.col("doc_id").alias("_kept_id")).distinct()
-    columns = docs.columns
-    joined = docs.join(ids, docs["doc_id"] == ids["_kept_id"], "left_semi")
-    first = Window.partitionBy("doc_id").orderBy("doc_id")
-    return joined.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").select(*columns)
+    first = Window.partitionBy("_key").orderBy("_key")
+    single = docs.withColumn("_key", document_key()).withColumn("_copy", F.row_number().over(first)).where("_copy = 1")
+    return single.join(kept.select(F.col("key").alias("_key")), "_key", "left_semi").select(*docs.columns)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from service_adoption.llm.common import keep_documents, read_table, words
+from service_adoption.llm.common import document_key, keep_documents, read_table, words
 
 BITS = 64
 SEED = 42
@@ -46,13 +46,15 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """doc_id and fingerprint of every row; null texts count as empty."""
+    """doc_id, key and fingerprint of every row; null texts count as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(text.as_py(), shingle) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(prints, pa.int64())],
+                                             ["doc_id", "key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return (docs.select(F.col("doc_id").cast("long"), "text", document_key().alias("key"))
+            .mapInArrow(run, "doc_id long, key string, fingerprint long"))
 
 
 def covering_masks(distance: int) -> list[int]:
@@ -171,24 +173,39 @@ def components(links: DataFrame) -> DataFrame:
         edges = small.distinct().checkpoint()
 
 
+def _grouped(prints: DataFrame, distance: int) -> DataFrame:
+    """Each different fingerprint with its group's first document: class, component_id and key.
+
+    Fingerprints, not ids, are linked, as ids can be missing or stand for several texts. Documents
+    with an id go first, then the smallest id.
+    """
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    classes = prints.groupBy(F.col("fingerprint").alias("class")).agg(F.min(first).alias("first"))
+    links = near_links(classes.select(F.col("class").alias("id"), F.col("class").alias("fingerprint")), distance)
+    members = (classes.join(components(links), F.col("class") == F.col("id"), "left")
+               .select("class", "first", F.coalesce("component_id", "class").alias("component")))
+    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
+    return members.select("class", "component").join(firsts, "component").select("class", F.col("first.doc_id").alias("component_id"), "first.key")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One row per row of ``docs``: doc_id, fingerprint (hex), component_id.
 
-    ``component_id`` is the smallest doc_id reachable over links of at most ``distance`` bits. Null
-    and empty texts have fingerprint zero and are linked like any other. Rows without a doc_id
-    link nothing; their component is that of their fingerprint. Reads only doc_id and text.
+    ``component_id`` is the smallest doc_id reachable over links of at most ``distance`` bits, and
+    null if no document there has one. Null and empty texts have fingerprint zero and are linked
+    like any other. Reads only doc_id and text.
     """
     prints = fingerprints(docs, shingle).checkpoint()
-    classes = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    groups = (classes.join(components(near_links(classes, distance)), "id", "left")
-              .select(F.col("fingerprint").alias("class"), F.coalesce("component_id", "id").alias("component_id")))
-    return (prints.join(groups, F.col("fingerprint") == F.col("class"), "left")
+    return (prints.join(_grouped(prints, distance).drop("key"), F.col("fingerprint") == F.col("class"), "left")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with the smallest doc_id of each near-duplicate group, columns unchanged."""
-    return keep_documents(docs, near_duplicates(docs, shingle, distance).where("doc_id = component_id"))
+    """``docs`` with the first document of each near-duplicate group, columns unchanged.
+
+    That is the one with the smallest doc_id; documents without one stay if no other of their group has one.
+    """
+    return keep_documents(docs, _grouped(fingerprints(docs, shingle).checkpoint(), distance))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@ import hashlib
 import re
 
 from service_adoption.llm import exact_dedup
-from tests.llm.rows import SCHEMA, documents, odd_texts, with_clashing_columns
+from tests.llm.rows import SCHEMA, SENTENCE, documents, odd_texts, with_clashing_columns
 
 
 def brute_force(rows):
@@ -37,3 +37,10 @@ def test_empty_table(spark):
 def test_a_hot_text_is_combined_before_each_shuffle(spark):
     plan = exact_dedup.text_groups(documents(spark, odd_texts()))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("partial_max") >= 2
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    other, third = "a wholly different text about ships and harbours in the north", "numbers of the year as the office counted them"
+    docs = documents(spark, [(None, SENTENCE + "  "), (1, SENTENCE), (None, other), (None, other), (1, third), (2, third)])
+    kept = sorted(((r.doc_id, r.text) for r in exact_dedup.drop_exact_duplicates(docs).collect()), key=lambda r: r[1])
+    assert kept == [(None, other), (1, third), (1, SENTENCE)]

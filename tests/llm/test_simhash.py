@@ -95,3 +95,10 @@ def test_dropping_near_duplicates_keeps_columns_and_one_row_a_group(spark):
     ids = sorted(r.doc_id for r in kept.collect())
     assert ids == sorted({r.component_id for r in simhash.near_duplicates(docs).collect()})
     assert simhash.drop_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    other, third = "a wholly different text about ships and harbours in the north", "numbers of the year as the office counted them"
+    docs = documents(spark, [(None, SENTENCE + "  "), (1, SENTENCE), (None, other), (None, other), (1, third), (2, third)])
+    kept = sorted(((r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()), key=lambda r: r[1])
+    assert kept == [(None, other), (1, third), (1, SENTENCE)]
