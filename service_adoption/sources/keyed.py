@@ -58,9 +58,9 @@ class KeyedTable(VersionedTable):
         return touched
 
     def write_parts(self, version: int, rows: DataFrame, touched: set[int]) -> None:
-        """Writes ``version`` with ``rows`` as all that the touched parts hold."""
+        """Writes ``version`` with ``rows`` as all that the touched parts hold; a large part by several tasks."""
         target = f"{self.path}/data/v={version}"
-        (rows.withColumn("part", self.part).repartition("part")
+        (rows.withColumn("part", self.part).hint("rebalance", "part")
          .write.mode("overwrite").partitionBy("part").parquet(target))
         written = {int(name.removeprefix("part=")): version for name in names_in(self.spark, target) if "part=" in name}
         kept = {p: v for p, v in self._in_force(self.latest(before=version)).items() if p not in touched}

@@ -169,3 +169,18 @@ def test_reports_fail_on_a_missing_column(spark, scratch, report):
                      lambda df: df.drop("is_bike_service_mandatory"))
     with pytest.raises(SchemaMismatch, match="is_bike_service_mandatory"):
         report(spark, src)
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+    from service_adoption.sources.keyed import KeyedTable
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).withColumn("text", F.sha2(F.col("id").cast("string"), 256))
+        table = KeyedTable(spark, f"{scratch}/table", "id", parts=1)
+        table.write_parts(0, rows, {0})
+    finally:
+        spark.conf.set(size, before)
+    assert len(table.read().inputFiles()) > 1 and table.read().count() == 200_000
