@@ -3,6 +3,8 @@
 Every text is tokenised whole by both. Where tokens of both end at the same byte and both go on with a
 token that starts with a space, the text is cut, so a document becomes a series of short windows of token
 ids. The same words give the same windows again and again, so each different window is aligned only once.
+Neither tokenizer joins a word with a single space after it, so where a text has no other spaces, its
+words' tokens are remembered as well, and every word is a window.
 
 How many documents link a pair of ids is counted over the whole corpus. Documents are handled in blocks:
 a block counts its own pairs first, equal pairs of all blocks are added up, and each block gets back the
@@ -13,8 +15,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +29,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from service_adoption.llm.common import once_per_process, read_table
-from service_adoption.llm.sentencepiece_codec import Pieces
+from service_adoption.llm.sentencepiece_codec import MARK, Pieces
 from service_adoption.session import new_run_folder
 
 #: How byte-level vocabularies split a text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space that is more than a single space between words.
+OTHER_SPACES = re.compile(r"^\s|\s\s|\s$|^$")
 AT_ONCE = 128
 #: Linked pairs of documents in one block, and windows that a process remembers.
-BLOCK_LINKS, REMEMBERED = 2_000_000, 150_000
+BLOCK_LINKS, REMEMBERED = 2_000_000, 300_000
+#: Marks ids of the second tokenizer in a window.
+OF_B = np.int32(-2 ** 31)
 BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, "
          "sizes binary, links binary, times binary, pairs array<long>, documents array<long>")
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -72,34 +80,18 @@ class PieceTokenizer:
     """A SentencePiece model that puts a space in front of a text by itself."""
 
     def __init__(self, path: str):
-        self.bytes = Pieces(path).bytes
+        pieces = Pieces(path)
+        self.bytes = pieces.bytes
+        self.joins_words = any(MARK in piece.lstrip(MARK) for piece in pieces.pieces)
         self.processor = sentencepiece.SentencePieceProcessor(model_file=path)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.processor.encode(texts, num_threads=1)
 
 
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """Groups of ids between shared ends, and every pair of overlapping tokens, of two token lists over the same bytes."""
-    groups, links, i, j = [([], [])], [], 0, 0
-    a_end = b_end = 0
-    for i, token in enumerate(a):
-        a_start, a_end = a_end, a_end + len(a_bytes[token])
-        groups[-1][0].append(token)
-        while j < len(b):
-            b_start = b_end
-            if b_start + len(b_bytes[b[j]]) > a_end:
-                # Reaches into the next token: linked here, and met again there.
-                if b_start < a_end:
-                    links.append((token, b[j]))
-                break
-            b_end = b_start + len(b_bytes[b[j]])
-            links.append((token, b[j]))
-            groups[-1][1].append(b[j])
-            j += 1
-        if b_end == a_end and i + 1 < len(a):
-            groups.append(([], []))
-    return groups, links
+def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count says."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
 class Aligner:
@@ -109,59 +101,102 @@ class Aligner:
         self.a, self.b = ByteTokenizer(byte_file), PieceTokenizer(piece_file)
         self.lengths = [np.array([len(t) for t in own.bytes]) for own in (self.a, self.b)]
         self.spaced = [np.array([t.startswith(b" ") for t in own.bytes]) for own in (self.a, self.b)]
+        #: Ids as text, each with the comma or the sign that closes a group's ids behind it.
+        self.written = [f"{i}{mark}" for own, close in ((self.a, "|"), (self.b, ";")) for mark in ("," + close) for i in range(len(own.bytes))]
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
+        self.known: dict[bytes, int] = {}
+        #: The window of each word, or -1 where the tokens don't spell it.
+        self.by_word: dict[str, int] = {}
         self.text: list[str] = []
-        self.groups: list[int] = []
-        self.links: list[np.ndarray] = []
-
-    def _learn(self, key: tuple[bytes, bytes]) -> int:
-        groups, links = align(*(np.frombuffer(ids, np.int32).tolist() for ids in key), self.a.bytes, self.b.bytes)
-        self.text.append(";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups))
-        self.groups.append(len(groups))
-        self.links.append(np.array([a << 32 | b for a, b in links], np.int64))
-        self.known[key] = len(self.links) - 1
-        return len(self.links) - 1
-
-    def windows(self, text: str, a: list[int], b: list[int]) -> list[int]:
-        """Numbers of the text's windows in order; none if the tokens don't spell the text."""
+        # Per window: its tokens of either kind and its groups, and where its links (a << 32 | b) start and end in ``links``.
+        self.sizes = np.empty((3, 0), np.int64)
+        self.links = np.empty(0, np.int64)
+        self.ends = np.zeros(1, np.int64)
+
+    def learn(self, keys: list[bytes]) -> None:
+        """Aligns all new windows in one sweep: each covers the same bytes in both tokenizers, so they stay in step."""
+        if not keys:
+            return
+        found = np.frombuffer(b"".join(keys), np.int32)
+        of_b, ends = found < 0, np.cumsum([len(key) // 4 for key in keys])
+        ids = [found[~of_b], found[of_b] & ~OF_B]
+        last_b = np.cumsum(of_b)[ends - 1] - 1
+        last = [ends - last_b - 2, last_b]
+        a_end, b_end = (np.cumsum(lengths[own]) for lengths, own in zip(self.lengths, ids))
+        first = np.searchsorted(b_end, a_end - self.lengths[0][ids[0]], "right")
+        overlapping = np.searchsorted(b_end, a_end) - first + 1
+        pairs = np.repeat(ids[0].astype(np.int64), overlapping) << 32 | ids[1][_runs(first, overlapping)]
+        shared = np.intersect1d(a_end, b_end, True)
+        # Written out, the ids of A in a group come before those of B.
+        cuts = [np.append(0, np.searchsorted(end, shared) + 1) for end in (a_end, b_end)]
+        group = [np.searchsorted(shared, end) for end in (a_end, b_end)]
+        closes = [shared[own] == end for own, end in zip(group, (a_end, b_end))]
+        order = np.empty(len(a_end) + len(b_end), np.int64)
+        order[np.arange(len(a_end)) + cuts[1][group[0]]] = ids[0] + closes[0] * len(self.a.bytes)
+        order[np.arange(len(b_end)) + cuts[0][group[1] + 1]] = ids[1] + closes[1] * len(self.b.bytes) + 2 * len(self.a.bytes)
+        written, at = [self.written[i] for i in order.tolist()], [0, *(last[0] + last[1] + 2).tolist()]
+        self.text += ["".join(written[i:j]) for i, j in zip(at, at[1:])]
+        groups_so_far = group[0][last[0]] + 1
+        so_far = np.stack([last[0] + 1, last[1] + 1, groups_so_far])
+        self.sizes = np.concatenate([self.sizes, np.diff(so_far, prepend=0)], 1)
+        self.ends = np.concatenate([self.ends, len(self.links) + np.cumsum(overlapping)[last[0]]])
+        self.links = np.concatenate([self.links, pairs])
+        self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys))))
+
+    def windows(self, text: str, a: list[int], b: list[int]) -> list[bytes]:
+        """The text's windows in order, each as its ids of A and of B; none if the tokens don't spell the text."""
         whole = b" " + text.encode("utf-8", "replace")
-        if not text or any(b"".join([own.bytes[i] for i in ids]) != whole for own, ids in ((self.a, a), (self.b, b))):
+        # The byte-level tokenizer can spell anything.
+        if not text or b"".join([self.b.bytes[i] for i in b]) != whole:
             return []
         ids = [np.array(own, np.int32) for own in (a, b)]
         ends = [np.cumsum(lengths[own]) for lengths, own in zip(self.lengths, ids)]
         # Byte positions before a token that starts with a space, for each tokenizer; the text's end is one as well.
-        before = [np.zeros(len(whole) + 1, bool) for _ in ids]
-        for mark, end, spaced, own in zip(before, ends, self.spaced, ids):
-            mark[end[:-1][spaced[own[1:]]]] = True
-            mark[-1] = True
-        shared = np.flatnonzero(before[0] & before[1])
-        cuts = [[0, *((np.searchsorted(end, shared) + 1) * 4).tolist()] for end in ends]
-        a_ids, b_ids = (own.tobytes() for own in ids)
-        known, out = self.known, []
-        for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
-            key = a_ids[i:j], b_ids[k:m]
-            found = known.get(key)
-            out.append(self._learn(key) if found is None else found)
+        before = [np.append(end[:-1][spaced[own[1:]]], len(whole)) for end, spaced, own in zip(ends, self.spaced, ids)]
+        shared = np.intersect1d(*before, True)
+        (i, j), (k, m) = ((cuts, cuts[1:]) for cuts in ([0, *((np.searchsorted(end, shared) + 1) * 4).tolist()] for end in ends))
+        a_ids, b_ids = ids[0].tobytes(), (ids[1] | OF_B).tobytes()
+        return [a_ids[w:x] + b_ids[y:z] for w, x, y, z in zip(i, j, k, m)]
+
+    def learn_words(self, words: list[str]) -> None:
+        """Windows of words that follow a single space, which are tokenised in long lines."""
+        found = dict(chain(*(self._line(words[at:at + 1000]) for at in range(0, len(words), 1000))))
+        self.learn(list(set(found.values()).difference(self.known, [None])))
+        self.by_word.update((word, -1 if window is None else self.known[window]) for word, window in found.items())
+
+    def _line(self, words: list[str]) -> list[tuple[str, bytes | None]]:
+        line = " ".join(words)
+        windows = self.windows(line, *self.a.encode([line]), *self.b.encode([line]))
+        if len(windows) == len(words):
+            return list(zip(words, windows))
+        # One of them can't be spelt, which shall not concern the others.
+        return [(line, None)] if len(words) == 1 else self._line(words[::2]) + self._line(words[1::2])
+
+    def numbers(self, texts: list[str]) -> list[list[int]]:
+        """The numbers of each text's windows in order."""
+        words = [None if self.b.joins_words or OTHER_SPACES.search(text) else text.split(" ") for text in texts]
+        self.learn_words(list(set().union(*filter(None, words)).difference(self.by_word)))
+        out = [[self.by_word[word] for word in own] if own else [-1] for own in words]
+        rest = [i for i, own in enumerate(out) if -1 in own]
+        whole = [texts[i] for i in rest]
+        windows = [self.windows(*own) for own in zip(whole, self.a.encode(whole), self.b.encode(whole))]
+        self.learn(list(set().union(*windows).difference(self.known)))
+        for i, own in zip(rest, windows):
+            out[i] = [self.known[window] for window in own]
         return out
 
     def documents(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
         """Per text: tokens of either kind, groups, their digest, and its linked pairs with how often each occurs."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        texts = [text or "" for text in texts]
-        for text, a, b in zip(texts, self.a.encode(texts), self.b.encode(texts)):
-            own = self.windows(text, a, b)
-            if own:
-                different, times = np.unique(own, return_counts=True)
-                parts = [self.links[w] for w in different.tolist()]
-                pairs, at = np.unique(np.concatenate(parts), return_inverse=True)
-                often = np.zeros(len(pairs), np.int64)
-                np.add.at(often, at, np.repeat(times, [len(p) for p in parts]))
-                digest = sha256(";".join([self.text[w] for w in own]).encode()).hexdigest()
-                yield len(a), len(b), sum([self.groups[w] for w in own]), digest, pairs, often
+        for numbers in self.numbers([text or "" for text in texts]):
+            if numbers:
+                at = np.array(numbers)
+                pairs, times = np.unique(self.links[_runs(self.ends[at], self.ends[at + 1] - self.ends[at])], return_counts=True)
+                digest = sha256("".join([self.text[n] for n in numbers])[:-1].encode()).hexdigest()
+                yield *self.sizes[:, at].sum(1).tolist(), digest, pairs, times
             else:
                 yield 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
 
