@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from service_adoption.config import DEFAULT, Config
 from service_adoption.plans import (
-    changefeed, concentration, current, employers, legacy, migration, quality, rates, rollout)
+    changefeed, concentration, current, effect, employers, known, legacy, migration, quality, rates, rollout)
 from service_adoption.session import new_run_folder, work_root
 from service_adoption.sources import loading, sinks
 from service_adoption.sources.tables import read_source, read_tables
@@ -274,6 +274,18 @@ def package_retention(spark, folder):
     return migration.package_retention(read_source(spark, folder, "leasing_events"))
 
 
+def time_to_first_booking(spark, folder, cfg=DEFAULT):
+    return effect.time_to_first_booking(read_tables(spark, folder), cfg)
+
+
+def migration_effect_matched(spark, folder, cfg=DEFAULT):
+    return effect.migration_effect_matched(read_tables(spark, folder), cfg)
+
+
+def adoption_as_known(spark, folder, cfg=DEFAULT):
+    return known.adoption_as_known(read_source(spark, folder, "lr_contract"), read_source(spark, folder, "contract_changes"), cfg)
+
+
 def employer_master(spark, folder):
     """Writes the mapping from every employer row to its master record, and the master records."""
     mapping = table_of(spark, "employer_mapping").replace(

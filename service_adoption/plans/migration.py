@@ -13,7 +13,7 @@ from service_adoption.plans.changefeed import lease_event_dedup
 from service_adoption.sources.tables import Tables
 
 
-def _migrated(t: Tables, cfg: Config) -> DataFrame:
+def migrated_contracts(t: Tables, cfg: Config) -> DataFrame:
     """Current-offer contracts signed before the cutover whose employer has consented."""
     return t.contracts.where((F.col("version") == F.lit(cfg.current_version)) & P.signed_before_cutover(cfg)
                              & F.col("consent_date").isNotNull())
@@ -23,7 +23,7 @@ def consent_lag_by_month(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Days from signing to consent of migrated contracts, per consent month. Quantiles are
     values that occur; they count days, so a group holds at most one entry per calendar day."""
     lag = F.datediff("consent_date", "sign_date")
-    return (_migrated(t, cfg).select(dates.month_start("consent_date").alias("month"), lag.alias("lag"))
+    return (migrated_contracts(t, cfg).select(dates.month_start("consent_date").alias("month"), lag.alias("lag"))
             .groupBy("month")
             .agg(F.count(F.lit(1)).alias("contracts"), F.min("lag").alias("min_days"),
                  F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").cast("int").alias("median_days"),
@@ -33,7 +33,7 @@ def consent_lag_by_month(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def booking_before_after_migration(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Live leases of each migrated contract, and the share with a package, before and after consent."""
-    contracts = _migrated(t, cfg).select(F.col("id").alias("contract_id"), "consent_date")
+    contracts = migrated_contracts(t, cfg).select(F.col("id").alias("contract_id"), "consent_date")
     after = F.col("created_at") > dates.midnight("consent_date")
     booked = F.col("package_id").isNotNull()
     counts = (t.leases.where(P.live_lease(cfg)).select("contract_id", "created_at", "package_id")
