@@ -41,6 +41,9 @@ class Config:
     # Events delivered later than this after they happened are set aside.
     allowed_lateness: dt.timedelta = field(default=dt.timedelta(days=3))
 
+    # Days after an employer's consent from which a contract without a booking counts as idle.
+    idle_days: int = 90
+
     @property
     def legacy_packages(self) -> tuple[int, int]:
         return (self.inspection_package, self.full_service_package)

@@ -286,6 +286,18 @@ def adoption_as_known(spark, folder, cfg=DEFAULT):
     return known.adoption_as_known(read_source(spark, folder, "lr_contract"), read_source(spark, folder, "contract_changes"), cfg)
 
 
+def live_lease_history(spark, folder, cfg=DEFAULT):
+    return changefeed.live_lease_history(read_source(spark, folder, "lr_contract_leasing"), read_source(spark, folder, "leasing_events"), cfg)
+
+
+def rollout_worklist(spark, folder, cfg=DEFAULT):
+    return concentration.rollout_worklist(read_tables(spark, folder), cfg)
+
+
+def employer_near_duplicates(spark, folder):
+    return employers.employer_near_duplicates(read_source(spark, folder, "res_partner"))
+
+
 def employer_master(spark, folder):
     """Writes the mapping from every employer row to its master record, and the master records."""
     mapping = table_of(spark, "employer_mapping").replace(

@@ -69,3 +69,17 @@ def previous_value_by_key(df: DataFrame, key: str, ts: str, tiebreak: str, value
             .withColumn(out, F.when(F.col("_first_of_day"), F.col("_prev_day_last"))
                         .otherwise(F.col("_prev_same_day")))
             .drop(day, "_prev_same_day", "_first_of_day", "_prev_day_last"))
+
+
+def month_end_totals(steps: DataFrame, key: str, count: str, measures: list[str], last: Column) -> DataFrame:
+    """Totals at every month's end up to ``last``, from what each month adds and takes away.
+
+    ``steps`` has month, ``key``, ``count`` and ``measures``. A month and key has a row while its ``count`` isn't zero.
+    """
+    names = [count, *measures]
+    so_far = Window.partitionBy(key).orderBy("month")
+    summed = steps.groupBy("month", key).agg(*[F.sum(n).alias(n) for n in names])
+    until = F.coalesce(F.lead("month").over(so_far), F.add_months(last, 1))
+    totals = summed.select(key, "month", until.alias("_until"), *[F.sum(n).over(so_far).alias(n) for n in names])
+    months = F.sequence("month", F.add_months("_until", -1), F.expr("INTERVAL 1 MONTH"))
+    return totals.where(F.col(count) != 0).select(F.explode(months).alias("month"), key, *names)

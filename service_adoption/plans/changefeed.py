@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from service_adoption.config import DEFAULT, Config
 from service_adoption.functions import dates
+from service_adoption.functions.predicates import live_lease
 from service_adoption.operators.history import (
-    earliest_by_key, latest_by_key, latest_where, next_time_by_key, previous_value_by_key)
+    earliest_by_key, latest_by_key, latest_where, month_end_totals, next_time_by_key, previous_value_by_key)
 from service_adoption.sources import schemas
 
 CONTRACT_IMAGE = [f.name for f in schemas.LR_CONTRACT.fields if f.name not in ("id", "write_date")]
@@ -154,3 +156,36 @@ def lease_state_transitions(events: DataFrame) -> DataFrame:
             .groupBy(dates.month_start("event_time").alias("month"), "from_state",
                      F.col("state").alias("to_state"))
             .agg(F.count(F.lit(1)).alias("transitions")))
+
+
+def live_lease_history(leases: DataFrame, events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Live leases per package at every month's end, as they stood then, although many have ended since.
+
+    A lease's row and its events each set some of its state, package and change type. What a month set
+    last is kept per lease and month and holds until a later month sets it anew; a lease then adds to its
+    package's total in the months in which something changed.
+    """
+    first = lease_event_dedup(events)
+    kind, fields = F.col("event_type"), ["state", "service_configuration_id", "elv_change_type_id"]
+    booked, changed = kind == F.lit("package_booked"), kind == F.lit("change_requested")
+    sets = {"state": F.col("state").isNotNull(), "service_configuration_id": booked | (kind == F.lit("package_cancelled")),
+            "elv_change_type_id": changed}
+    value = {"state": F.col("state"), "service_configuration_id": F.when(booked, F.col("service_configuration_id")),
+             "elv_change_type_id": F.col("elv_change_type_id")}
+    # Of equally dated records a lease's row is the latest, then the greatest event.
+    at = F.col("event_time"), F.lit(False).alias("is_row"), F.col("event_id")
+    row_at = F.col("write_date").alias("event_time"), F.lit(True).alias("is_row"), F.lit(0).cast("long").alias("event_id")
+    records = (leases.select(F.col("id").alias("lease_id"), F.col("write_date").alias("dated"), F.lit(True).alias("is_row"),
+                             *[F.struct(*row_at, F.col(f).alias("value")).alias(f) for f in fields])
+               .unionByName(first.select("lease_id", F.col("event_time").alias("dated"), F.lit(False).alias("is_row"),
+                                         *[F.when(sets[f], F.struct(*at, value[f].alias("value"))).alias(f) for f in fields])))
+    monthly = (records.groupBy("lease_id", dates.month_start("dated").alias("month"))
+               .agg(F.max("is_row").alias("is_row"), *[F.max(f).alias(f) for f in fields]))
+    lease = Window.partitionBy("lease_id")
+    held = monthly.select("month", F.lead("month").over(lease.orderBy("month")).alias("until"), F.max("is_row").over(lease).alias("known"),
+                          *[F.max(f).over(lease.orderBy("month"))["value"].alias(f) for f in fields]).where("known")
+    live = held.where(live_lease(cfg, change_type_id="elv_change_type_id"))
+    steps = (live.select("month", F.col("service_configuration_id").alias("package_id"), F.lit(1).cast("long").alias("leases"))
+             .unionByName(live.where("until is not null").select(F.col("until").alias("month"), F.col("service_configuration_id").alias("package_id"),
+                                                                 F.lit(-1).cast("long").alias("leases"))))
+    return month_end_totals(steps, "package_id", "leases", [], held.agg(F.max("month")).scalar())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from service_adoption.config import DEFAULT, Config
 from service_adoption.functions import predicates as P
-from service_adoption.operators.running import totals_from_largest
+from service_adoption.operators.running import running_in_order, totals_from_largest
 from service_adoption.sources.tables import Tables
 
 SIZE = "employee_count"
@@ -155,3 +155,22 @@ def top_contracts_by_version(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     return (top_contracts(t, cfg).groupBy("version")
             .agg(F.count(SIZE).alias("contracts"), F.sum(SIZE).alias("employees"))
             .select("contracts", "employees", "version"))
+
+
+def rollout_worklist(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """Running contracts that are still to move to the current offer, largest first.
+
+    Each row says which share of all entitled employees the current offer reaches once this contract
+    and all before it have moved, and whether it is still needed for the coverage share.
+    """
+    running = t.contracts.where(P.running_contract(cfg)).select(
+        F.col("id").alias("contract_id"), "partner_id", F.coalesce("employee_count", F.lit(0)).cast("long").alias("employees"),
+        F.coalesce(F.col("version") == F.lit(cfg.current_version), F.lit(False)).alias("moved"))
+    total = running.agg(F.sum("employees")).scalar()
+    moved = F.coalesce(running.where("moved").agg(F.sum("employees")).scalar(), F.lit(0))
+    ranked = running_in_order(running.where("not moved").drop("moved"), [F.desc("employees"), F.asc("contract_id")], ("employees",))
+    reached = F.col("cum_employees") + moved
+    return ranked.select(
+        "position", "contract_id", "partner_id", "employees", reached.alias("employees_reached"),
+        F.when(total != 0, reached / total).alias("share_reached"),
+        (reached - F.col("employees") < total * F.lit(Decimal(cfg.coverage_share))).alias("needed"))

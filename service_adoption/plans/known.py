@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from service_adoption.config import DEFAULT, Config
 from service_adoption.functions import dates
-from service_adoption.operators.history import earliest_by_key
+from service_adoption.operators.history import earliest_by_key, month_end_totals
 from service_adoption.plans.migration import RECORD
 
 
-def _months(first: Column | str, last: Column) -> Column:
-    """One row per month from the first to the last."""
-    return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-
-
 def _records(lr_contract: DataFrame, changes: DataFrame) -> DataFrame:
     """Each contract's latest record per month of its date and day of its arrival, as a struct that sorts by date.
 
@@ -56,19 +51,14 @@ def adoption_as_known(lr_contract: DataFrame, changes: DataFrame, cfg: Config =
     by_month = Window.partitionBy("contract_id").orderBy("month")
     held = shown.select("month", F.max("record").over(by_month).alias("record"), F.lead("month").over(by_month).alias("until"))
     steps = (_adding(held, "record", 1, cfg, F.col("month"))
-             .unionByName(_adding(held.where("until is not null"), "record", -1, cfg, F.col("until").alias("month")))
-             .groupBy("month", "version").agg(*sums))
-    so_far = Window.partitionBy("version").orderBy("month")
-    totals = steps.select("version", "month", F.coalesce(F.lead("month").over(so_far), F.add_months(last, 1)).alias("until"),
-                          F.sum("contracts").over(so_far).alias("contracts"), F.sum("employees").over(so_far).alias("employees"))
-    in_time = (totals.where("contracts > 0")
-               .select(_months("month", F.add_months("until", -1)).alias("month"), "version", "contracts", "employees")
+             .unionByName(_adding(held.where("until is not null"), "record", -1, cfg, F.col("until").alias("month"))))
+    in_time = (month_end_totals(steps, "version", "contracts", ["employees"], last)
                .select("month", "version", F.last_day("month").alias("known_on"), "contracts", "employees"))
 
     # Known late: months that were over when a record for them arrived.
     over = F.least(F.add_months(dates.month_start("day"), -1), last)
     late = (records.where(F.col("month") <= over)
-            .select(F.col("contract_id").alias("_contract"), _months("month", over).alias("_month"), F.col("day").alias("known_on"))
+            .select(F.col("contract_id").alias("_contract"), F.explode(F.sequence("month", over, F.expr("INTERVAL 1 MONTH"))).alias("_month"), F.col("day").alias("known_on"))
             .distinct())
     seen = (F.col("contract_id") == F.col("_contract")) & (F.col("month") <= F.col("_month")) & (F.col("day") <= F.col("known_on"))
     revised = (records.join(late, seen).groupBy("_contract", F.col("_month").alias("month"), "known_on")

@@ -7,6 +7,7 @@ twice on one checkpoint, then compares the maintained table with the batch job.
 from __future__ import annotations
 
 import collections
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from service_adoption.plans import changefeed, current, legacy
 from service_adoption.sources.keyed import KeyedTable
 from service_adoption.sources.tables import contracts_from_source, read_source, read_tables
-from service_adoption.streaming import conversion, events, upserts
+from service_adoption.streaming import conversion, events, idle, upserts
 from tests.conftest import data_folder
-from tests.oracle import rows_of
+from tests.oracle import assert_same_rows, duckdb_for, rows_of
 
 CHUNKS = 4
 
@@ -141,3 +142,17 @@ def test_a_batch_replayed_after_its_table_commit_changes_nothing(spark, scratch,
     assert committed > 0
     start().awaitTermination()
     same(upserts.merged_table(spark, f"{scratch}/out"), changefeed.contract_snapshot_upsert(base, feed))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_idle_contracts_equal_reference_sql_after_a_stop_and_a_replay(spark, scratch, folder):
+    src = data_folder(folder)
+    contracts = contracts_from_source(read_source(spark, src, "lr_contract"))
+    assert idle.idle_contracts(spark, f"{scratch}/out", contracts).count() == 0
+    start = lambda checkpoint: idle.start_idle_contracts(spark, f"{scratch}/landing", f"{scratch}/out", checkpoint, files_per_batch=1)
+    land_in_two_parts(read_source(spark, src, "leasing_events"), f"{scratch}/landing", lambda: start(f"{scratch}/ck"), "received_at")
+    sql = (Path(idle.__file__).parent / "idle_contracts.sql").read_text()
+    assert_same_rows(idle.idle_contracts(spark, f"{scratch}/out", contracts), duckdb_for(src), sql)
+    # A lost checkpoint replays everything into the same tables.
+    start(f"{scratch}/another").awaitTermination()
+    assert_same_rows(idle.idle_contracts(spark, f"{scratch}/out", contracts), duckdb_for(src), sql)
