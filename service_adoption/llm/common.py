@@ -37,6 +37,21 @@ def document_key() -> Column:
     return F.concat_ws("/", F.sha2(F.coalesce("text", F.lit("")), 256), F.col("doc_id").cast("string"))
 
 
+def free_names(docs: DataFrame, *wanted: str) -> list[str]:
+    """Working names like the wanted ones that no column of ``docs`` has, whatever its case."""
+    taken, out = {column.lower() for column in docs.columns}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
+def same_columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``docs`` alone; a name may hold dots."""
+    return rows.select(*[F.col(f"`{column.replace('`', '``')}`") for column in docs.columns])
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``document_key`` is in the column ``key`` of ``kept``, with unchanged columns.
 
@@ -44,6 +59,7 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     shuffle, so a text that many rows without a doc_id repeat doesn't meet in one task, and the
     join works on the window's own partitioning.
     """
-    first = Window.partitionBy("_key").orderBy("_key")
-    single = docs.withColumn("_key", document_key()).withColumn("_copy", F.row_number().over(first)).where("_copy = 1")
-    return single.join(kept.select(F.col("key").alias("_key")), "_key", "left_semi").select(*docs.columns)
+    key, copy = free_names(docs, "_key", "_copy")
+    first = Window.partitionBy(key).orderBy(key)
+    single = docs.withColumn(key, document_key()).withColumn(copy, F.row_number().over(first)).where(F.col(copy) == 1)
+    return same_columns(single.join(kept.select(F.col("key").alias(key)), key, "left_semi"), docs)

@@ -62,7 +62,10 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
-    """``docs`` with one row per different text, columns unchanged."""
+    """``docs`` with one row per different text, columns unchanged.
+
+    Null texts count as empty, and documents without a doc_id stay only if no other of their group has one.
+    """
     return keep_documents(docs, text_groups(docs, salts))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from service_adoption.llm.common import read_table
+from service_adoption.llm.common import free_names, read_table, same_columns
 
 FEATURES = ["log_words", "word_bytes", "capitals", "digits", "marks", "stops", "exclamations", "non_ascii",
             "different_words", "top_word", "repeated_neighbours", "short_words", "repeated_lines", "line_words"]
@@ -169,19 +169,23 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> AdditiveMod
     return fit(x, found["label"].to_numpy(float))
 
 
-def score_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``docs`` with the column quality_score: 0 to 1, higher is better. Null and empty texts are scored too."""
+def score_documents(docs: DataFrame, model: AdditiveModel, name: str = "quality_score") -> DataFrame:
+    """``docs`` with the column ``name``: 0 to 1, higher is better. Null and empty texts are scored too."""
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(model.score(np.array([text_features(t) for t in batch], float).reshape(-1, len(FEATURES))))
 
-    return docs.withColumn("quality_score", score("text"))
+    return docs.withColumn(name, score("text"))
 
 
 def reject_poor_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows that score below ``threshold``, columns unchanged."""
-    return score_documents(docs, train(docs, labels)).where(F.col("quality_score") >= threshold).select(*docs.columns)
+    """``docs`` without the rows that score below ``threshold``, columns unchanged.
+
+    Null and empty texts are judged like any other, repeated rows each, and no rows give no rows.
+    """
+    name, = free_names(docs, "quality_score")
+    return same_columns(score_documents(docs, train(docs, labels), name).where(F.col(name) >= threshold), docs)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

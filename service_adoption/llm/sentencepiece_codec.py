@@ -82,7 +82,7 @@ class Pieces:
 class PieceModel(Pieces):
     """The tokenizer rebuilt from a model file. At most about ``size`` segments are remembered."""
 
-    def __init__(self, path: str, size: int = 400_000):
+    def __init__(self, path: str, size: int = 50_000):
         super().__init__(path)
         unknown, fallback = self.kinds.index(UNKNOWN), BYTE in self.kinds
         if self.trainer.get(3, UNIGRAM) == UNIGRAM:
@@ -130,20 +130,26 @@ class PieceModel(Pieces):
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
-    """doc_id, text, piece_ids and parity for every row; null texts are empty and have no pieces."""
+    """doc_id, piece_ids, parity and round_trip (the ids decode to the text) for every row.
+
+    Null texts are empty and have no pieces; repeated rows are encoded each, and no rows give no rows. The ids are
+    decoded where they were made, so no text leaves the process again.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = once_per_process(PieceModel, model)
         for batch in batches:
             for at in range(0, batch.num_rows, AT_ONCE):
                 part = batch.slice(at, AT_ONCE)
-                ids, parity = zip(*pieces.encode(part.column(1).to_pylist()))
+                texts = part.column(1).to_pylist()
+                ids, parity = zip(*pieces.encode(texts))
+                back = [pieces.decode(own.tolist()) == text for own, text in zip(ids, texts)]
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(parity)],
-                    ["doc_id", "text", "piece_ids", "parity"])
+                    [part.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(parity), pa.array(back)],
+                    ["doc_id", "piece_ids", "parity", "round_trip"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(run, "doc_id long, text string, piece_ids array<int>, parity boolean"))
+            .mapInArrow(run, "doc_id long, piece_ids array<int>, parity boolean, round_trip boolean"))
 
 
 def decode_pieces(piece_ids: Column, model: str) -> Column:
@@ -161,5 +167,4 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, and whether they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return (encode_documents(read_table(spark, folder, "documents"), model)
-            .select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "parity",
-                    (decode_pieces(F.col("piece_ids"), model) == F.col("text")).alias("round_trip")))
+            .select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "parity", "round_trip"))

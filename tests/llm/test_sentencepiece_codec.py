@@ -23,8 +23,9 @@ def test_ids_equal_the_original_library(spark):
 def test_decoding_returns_the_text(spark):
     rows = odd_texts() + [(100 + i, t) for i, t in enumerate(TRICKY)]
     encoded = codec.encode_documents(documents(spark, rows), MODEL)
-    back = encoded.select("doc_id", codec.decode_pieces(F.col("piece_ids"), MODEL).alias("back"), "text").collect()
-    assert all(r.back == r.text for r in back) and len(back) == len(rows)
+    back = encoded.select("doc_id", codec.decode_pieces(F.col("piece_ids"), MODEL).alias("back"), "round_trip").collect()
+    assert sorted((r.doc_id, r.back) for r in back) == sorted((i, t or "") for i, t in rows)
+    assert all(r.round_trip for r in back)
 
 
 def test_tokenizer_decodes_like_the_piece_table():
