@@ -109,9 +109,10 @@ class IncrementalLeaseLoad:
         return None if rows is None else rows.agg(F.max("write_date")).first()[0]
 
     def table(self) -> DataFrame:
+        """The working table; without rows as long as no run has found any."""
         rows = self.store.read()
         if rows is None:
-            raise FileNotFoundError(f"no committed run under {self.store.path}")
+            rows = renamed(read_source(self.spark, self.folder, "lr_contract_leasing").limit(0), schemas.LEASE_RENAMES)
         return rows.select(*LEASE_COLUMNS)
 
     def run_once(self) -> bool:

@@ -184,3 +184,10 @@ def test_a_large_part_is_written_by_several_tasks(spark, scratch):
     finally:
         spark.conf.set(size, before)
     assert len(table.read().inputFiles()) > 1 and table.read().count() == 200_000
+
+
+def test_incremental_load_of_an_empty_extract_gives_an_empty_table(spark, scratch):
+    leases = read_source(spark, data_folder("sf0.001"), "lr_contract_leasing")
+    leases.limit(0).write.parquet(f"{scratch}/source/lr_contract_leasing.parquet")
+    table = loading.incremental_lease_load(spark, f"{scratch}/source", f"{scratch}/table")
+    assert table.columns == loading.LEASE_COLUMNS and table.count() == 0
