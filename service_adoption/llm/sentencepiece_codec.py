@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,9 +113,10 @@ class PieceModel(Pieces):
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)]
         # The original library puts the marker in front by itself, but not in front of nothing.
         expected = self.original.encode([s[self.prefix:].replace(MARK, " ") for s in missing], num_threads=1)
-        self.differing.update(s for s, a, b in zip(missing, ids, expected)
-                              if a != (b or [self.original.piece_to_id(s)]))
-        self.known.update((s, np.array(a, np.int32).tobytes()) for s, a in zip(missing, ids))
+        if ids != expected:
+            self.differing.update(s for s, a, b in zip(missing, ids, expected)
+                                  if a != b and a != (b or [self.original.piece_to_id(s)]))
+        self.known.update(zip(missing, [array("i", a).tobytes() for a in ids]))
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
         """Each text's ids, and whether the original library agrees on all of its segments."""
@@ -125,7 +127,7 @@ class PieceModel(Pieces):
         if len(self.known) > self.size:
             self.known, self.differing = {}, set()
         self._learn(list(set().union(*split).difference(self.known)))
-        return [(np.frombuffer(b"".join([self.known[s] for s in own]), np.int32),
+        return [(np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32),
                  not self.differing or self.differing.isdisjoint(own)) for own in split]
 
 
