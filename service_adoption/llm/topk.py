@@ -6,8 +6,8 @@ positive. A query adds up segments by descending impact; what a vector has so fa
 of its score, and with the most that each dimension has left it is an upper one. Processing stops
 only when these bounds prove that few vectors can still be among the best, and those are scored exactly.
 
-Queries are dealt into blocks as well, and a task meets one block of either kind at a time, so
-memory stays bounded for any number of vectors and queries.
+Queries are dealt into blocks as well, which pass each block of vectors one after the other. A task
+holds one block of either kind at a time, so memory stays bounded for any number of vectors and queries.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def whole_vectors(table: DataFrame, scale: int = 256) -> DataFrame:
                     F.transform(number, lambda x: F.floor(x * scale).cast("long")).alias("vector")))
 
 
-def _packed(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """One row per block of about ``size`` vectors, with the prefix ``name``, and the number of blocks."""
+def _packed(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Rows (block, ids, type, numbers) of about ``size`` vectors each, and the number of blocks."""
     blocks = vectors.count() // size + 1
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
@@ -46,11 +46,12 @@ def _packed(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
         lengths = vector.value_lengths().to_numpy()
         matrix = np.zeros((len(rows), max(lengths.max(), 1)), np.int64)
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vector.flatten().to_numpy()
-        return pa.table({name: [key[0].as_py()], f"{name}_ids": [rows["vec_id"].to_numpy().tobytes()],
-                         f"{name}_rows": [matrix.tobytes()]})
+        number = "<i2" if matrix.min() >= -2 ** 15 and matrix.max() < 2 ** 15 else "<i8"
+        return pa.table({"block": [key[0].as_py()], "ids": [rows["vec_id"].to_numpy().tobytes()],
+                         "type": [number], "numbers": [matrix.astype(number).tobytes()]})
 
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    return dealt.groupBy("block").applyInArrow(pack, f"{name} long, {name}_ids binary, {name}_rows binary"), blocks
+    return dealt.groupBy("block").applyInArrow(pack, "block long, ids binary, type string, numbers binary"), blocks
 
 
 class ImpactIndex:
@@ -95,23 +96,28 @@ class ImpactIndex:
 
 
 def _search(k: int):
-    """Finds, for each row of one query block and one vector block, every query's best in that block."""
+    """Finds every query's best in each vector block. A block comes first, then all blocks of queries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("vectors_ids", "queries_ids"))
-                rows, queries = (np.frombuffer(row[c], np.int64).reshape(len(i), -1)
-                                 for c, i in (("vectors_rows", ids), ("queries_rows", query_ids)))
-                width = max(rows.shape[1], queries.shape[1])
-                rows, queries = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (rows, queries))
-                index, found = ImpactIndex(rows), []
-                for query_id, query in zip(query_ids, queries):
-                    at = index.candidates(query, np.flatnonzero(ids == query_id), k)
-                    at = at[ids[at] != query_id]
-                    scores = rows[at] @ query
-                    best = np.lexsort((ids[at], -scores))[:k]
-                    found.append(np.stack([np.full(len(best), query_id), ids[at][best], scores[best]]))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, 1)], ["query_id", "vec_id", "score"])
+        block = index = ids = None
+        for row in (row for batch in batches for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist()):
+            row_ids = np.frombuffer(row["ids"], np.int64)
+            numbers = np.frombuffer(row["numbers"], row["type"]).reshape(len(row_ids), -1).astype(np.int64)
+            if not row["asks"]:
+                block, index, ids = row["block"], ImpactIndex(numbers), row_ids
+                continue
+            if row["block"] != block:  # no vector fell into this block
+                continue
+            # Zeros fill up shorter vectors, so what one side lacks adds nothing to a score.
+            width = index.rows.shape[1]
+            queries = np.pad(numbers[:, :width], ((0, 0), (0, max(width - numbers.shape[1], 0))))
+            found = []
+            for query_id, query in zip(row_ids, queries):
+                at = index.candidates(query, np.flatnonzero(ids == query_id), k)
+                at = at[ids[at] != query_id]
+                scores = index.rows[at] @ query
+                best = np.lexsort((ids[at], -scores))[:k]
+                found.append(np.stack([np.full(len(best), query_id), ids[at][best], scores[best]]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, 1)], ["query_id", "vec_id", "score"])
 
     return run
 
@@ -121,15 +127,17 @@ def nearest_vectors(table: DataFrame, queries: Column, k: int = 5, scale: int =
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id, and fewer
     than ``k`` rows come back if there are fewer other vectors. Rows of ``table`` (vec_id,
-    embedding) that repeat a vec_id count as that query's own. Shorter vectors are filled with zeros.
+    embedding) that repeat a vec_id count as that query's own, and the query is asked once, with the
+    smallest of its vectors. Shorter vectors are filled with zeros.
     """
     vectors = whole_vectors(table, scale)
-    packed, blocks = _packed(vectors, VECTORS_AT_ONCE, "vectors")
-    asked, query_blocks = _packed(vectors.where(queries), QUERIES_AT_ONCE, "queries")
-    pairs = (packed.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<long>")))
-             .join(asked.withColumn("vectors", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))),
-                   ["vectors", "queries"]))
-    found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    packed, blocks = _packed(vectors, VECTORS_AT_ONCE)
+    asked, _ = _packed(vectors.where(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), QUERIES_AT_ONCE)
+    everywhere = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+    # Only the queries are copied. Sorting puts a block of vectors before its queries, so its index is built once.
+    dealt = (packed.withColumn("asks", F.lit(False)).unionByName(everywhere.withColumn("asks", F.lit(True)))
+             .repartition(blocks, "block").sortWithinPartitions("block", "asks"))
+    found = dealt.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -49,3 +49,10 @@ def test_fewer_vectors_than_asked_for_and_none(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [0.5])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in topk.nearest_vectors(few, F.lit(True)).orderBy("query_id").collect()] == [(0, 1, 1, 32768), (1, 1, 0, 32768)]
     assert topk.nearest_vectors(few.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_query_row_gives_each_neighbour_once(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (0, [3.0]), (1, [0.5]), (2, [0.25])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = topk.nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 32768), (0, 2, 2, 16384)]
