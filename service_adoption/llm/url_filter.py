@@ -95,7 +95,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", salts
     stay repeated; an empty table, of pages or of rules, is fine.
     """
     rows = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    return (rows.join(longest_rules(rows, rules, salts), ["host", "path"], "left")
+    # Written out, the rules found are a plain input of the join, and only such a join lets adaptive
+    # execution split the pages of one very common URL over several tasks.
+    found = longest_rules(rows, rules, salts).checkpoint()
+    return (rows.join(found, ["host", "path"], "left")
             .select("page_id", "host", "path", "rule",
                     F.coalesce("verdict", F.lit(default)).alias("verdict")))
 
