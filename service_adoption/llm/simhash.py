@@ -196,7 +196,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     like any other. Reads only doc_id and text.
     """
     prints = fingerprints(docs, shingle).checkpoint()
-    return (prints.join(_grouped(prints, distance).drop("key"), F.col("fingerprint") == F.col("class"), "left")
+    # Written out, the groups are a plain input of the join, and only such a join lets adaptive
+    # execution split the documents of one very common fingerprint over several tasks.
+    groups = _grouped(prints, distance).drop("key").checkpoint()
+    return (prints.join(groups, F.col("fingerprint") == F.col("class"), "left")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
