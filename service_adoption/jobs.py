@@ -10,6 +10,7 @@ functions only wire sources to it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -394,9 +395,10 @@ def load_lookups(spark, folder):
 
 
 def incremental_lease_load(spark, folder, span: dt.timedelta = dt.timedelta(days=180)):
-    """Catches up in runs of at most ``span`` of write time each."""
-    return loading.incremental_lease_load(spark, folder, new_run_folder(spark, "incremental_lease_load"),
-                                          span)
+    """Catches up in runs of at most ``span`` of write time each. Each source folder has a lasting
+    table, where the next call goes on."""
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return loading.incremental_lease_load(spark, folder, f"{work_root(spark)}/service_adoption/tables/leases/{source}", span)
 
 
 # Dashboard -----------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from service_adoption.operators.history import latest_by_key
 from service_adoption.operators.keys import split_on_key
 from service_adoption.sources import schemas
-from service_adoption.sources.keyed import KeyedTable, replace_rows
+from service_adoption.sources.keyed import KeyedTable
 from service_adoption.sources.sinks import write_table
 from service_adoption.sources.tables import read_source, renamed
 
@@ -94,7 +94,7 @@ class IncrementalLeaseLoad:
 
     The table keeps each row's write_date, and the greatest one committed is the high-water
     mark. A run reads source rows above the mark (and at most ``span`` above the first of them),
-    keeps each lease's latest write, and merges them into the parts of the table they belong to.
+    keeps each lease's latest write, and lays them over the table's older rows.
     A run stopped before its commit leaves table and mark as they were, so the next run reads the
     same rows again: no gaps and no duplicates.
     """
@@ -105,7 +105,7 @@ class IncrementalLeaseLoad:
         self.store = KeyedTable(spark, target, "lease_id")
 
     def mark(self) -> dt.datetime | None:
-        rows = self.store.read()
+        rows = self.store.last_changes()
         return None if rows is None else rows.agg(F.max("write_date")).first()[0]
 
     def table(self) -> DataFrame:
@@ -129,7 +129,7 @@ class IncrementalLeaseLoad:
             rows = rows.where(F.col("write_date") <= _instant(first + self.span))
         new = latest_by_key(renamed(rows, schemas.LEASE_RENAMES, keep=("write_date",)), "lease_id", ["write_date"],
                             [c for c in LEASE_COLUMNS if c != "lease_id"]).select(*LEASE_COLUMNS, "write_date")
-        self.store.merge((self.store.latest() or 0) + 1, new, replace_rows("lease_id"))
+        self.store.upsert((self.store.latest() or 0) + 1, new)
         reached = self.mark()
         if reached is None or mark is not None and reached <= mark:
             raise RuntimeError(f"the load read rows above {mark} but only reached {reached}")

@@ -77,6 +77,10 @@ def publish(spark: SparkSession, datasets: dict[str, DataFrame], root: str) -> d
 COMMIT = T.StructType([T.StructField("version", T.LongType())])
 
 
+def _version(commit: str) -> int:
+    return int(commit.removeprefix("v").partition("-")[0])
+
+
 class VersionedTable:
     """A table kept as numbered versions: ``data/version=<n>`` and, written after it,
     ``commits/v<n>``. Version n counts only once its commit exists, so a writer
@@ -86,15 +90,19 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def latest(self, before: int | None = None) -> int | None:
-        """The newest committed version, or the newest below ``before``."""
+    def newest_commit(self, before: int | None = None) -> str | None:
+        """The name of the newest complete commit, or of the newest for a version below ``before``."""
         commits = f"{self.path}/commits"
         for name in sorted(names_in(self.spark, commits), reverse=True):
-            version = int(name.removeprefix("v"))
-            if (before is None or version < before) and "_SUCCESS" in names_in(self.spark, f"{commits}/{name}"):
-                return version
+            if (before is None or _version(name) < before) and "_SUCCESS" in names_in(self.spark, f"{commits}/{name}"):
+                return name
         return None
 
+    def latest(self, before: int | None = None) -> int | None:
+        """The newest committed version, or the newest below ``before``."""
+        name = self.newest_commit(before)
+        return None if name is None else _version(name)
+
     def read(self, version: int | None = None, before: int | None = None) -> DataFrame | None:
         v = version if version is not None else self.latest(before)
         return None if v is None else self.spark.read.parquet(f"{self.path}/data/version={v}")

@@ -2,8 +2,8 @@
 
 The per-key reduction of the batch jobs (the winning contract change, the latest
 lease events) runs as a streaming aggregation, so Spark's state store holds one row
-per key and emits the new value of every key a batch touched. Each batch merges
-those values into the table, rewriting only the parts that hold these keys. A table
+per key and emits the new value of every key a batch touched. Each batch writes
+only the rows of these keys, which replace the older ones. A table
 row keeps its base row and its newest value beside the merged row, and both batch
 and stream derive the merged row by the same expression, so the table always equals
 the batch merge of the input so far, whatever the batch split, replays or restarts.
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from service_adoption.plans import changefeed
 from service_adoption.sources import schemas
-from service_adoption.sources.keyed import KeyedTable, replace_rows
+from service_adoption.sources.keyed import KeyedTable
 from service_adoption.streaming.maintained import file_stream
 
 
@@ -52,17 +52,19 @@ def _run(stream: DataFrame, key: str, base: DataFrame, after: Callable[[Column,
     row = after(F.col("base"), F.col("change")).alias("row")
     if table.latest() is None:
         start = base.select(F.col("id").alias("key"), F.struct(*base.columns).alias("base"), no_change.alias("change"))
-        table.merge(0, start.select("*", row), replace_rows("key"))
-
-    def apply(current: DataFrame | None, changes: DataFrame) -> DataFrame:
-        new = changes.select("key", F.col("change").alias("new"))
-        rows = (new.select("key", no_base.alias("base"), F.col("new").alias("change")) if current is None else
-                current.join(new, "key", "full").select("key", "base", F.coalesce("new", "change").alias("change")))
-        return rows.select("*", row)
+        table.upsert(0, start.select("*", row))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select(F.col(key).alias("key"), F.struct(*batch.columns).alias("change"))
-        table.merge(batch_id + 1, changes, apply)
+        changes = batch.select(F.col(key).alias("key"), F.struct(*batch.columns).alias("change")).persist()
+        current = table.read(before=batch_id + 1)
+        if current is None:
+            rows = changes.select("key", no_base.alias("base"), "change")
+        else:
+            # The rows to change are picked out first, so the rest of the table isn't shuffled.
+            bases = current.select("key", "base").join(changes.select("key"), "key", "left_semi")
+            rows = changes.join(bases, "key", "left").select("key", "base", "change")
+        table.upsert(batch_id + 1, rows.select("*", row))
+        changes.unpersist()
 
     return (stream.writeStream.outputMode("update").foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

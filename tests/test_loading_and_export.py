@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from service_adoption import jobs
 from service_adoption.plans import legacy
 from service_adoption.sources import loading, sinks
-from service_adoption.sources.keyed import KeyedTable, replace_rows
+from service_adoption.sources.keyed import KeyedTable
 from service_adoption.sources.tables import SchemaMismatch, read_source, read_tables
 from tests.conftest import data_folder
 
@@ -85,7 +85,7 @@ def test_incremental_load_survives_a_stop_before_commit(spark, scratch):
     assert job.run_once()
     # A run stopped after writing rows of the next version, but before its commit.
     next_version = job.store.latest() + 1
-    job.table().limit(5).write.parquet(f"{scratch}/data/v={next_version}/part=0")
+    job.table().limit(5).write.parquet(f"{scratch}/data/{next_version:012d}-stopped/part=0")
     restarted = loading.IncrementalLeaseLoad(spark, src, scratch, span=dt.timedelta(days=300))
     restarted.run_until_current()
     _holds_every_lease(spark, src, restarted.table())
@@ -93,7 +93,7 @@ def test_incremental_load_survives_a_stop_before_commit(spark, scratch):
 
 def test_a_run_that_does_not_move_the_mark_fails(spark, scratch, monkeypatch):
     job = loading.IncrementalLeaseLoad(spark, data_folder("sf0.001"), scratch, span=dt.timedelta(days=300))
-    monkeypatch.setattr(job.store, "merge", lambda *_: None)
+    monkeypatch.setattr(job.store, "upsert", lambda *_: None)
     with pytest.raises(RuntimeError):
         job.run_until_current()
 
@@ -155,12 +155,57 @@ def test_an_earlier_result_can_still_be_read_after_the_next_run(spark):
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, scratch):
     table = KeyedTable(spark, scratch, "k", parts=8)
     assert table.read() is None
-    table.merge(0, spark.createDataFrame([(i, "old") for i in range(50)], "k long, v string"), replace_rows("k"))
+    table.upsert(0, spark.createDataFrame([(i, "old") for i in range(50)], "k long, v string"))
     change = spark.createDataFrame([(7, "new"), (99, "new")], "k long, v string")
+    replace = lambda current, new: current.join(new, "k", "left_anti").unionByName(new)
     for _ in range(2):  # a replayed version changes nothing
-        table.merge(1, change, replace_rows("k"))
+        touched = table.merge(1, change, replace)
         assert dict(map(tuple, table.read().select("k", "v").collect())) == {i: "old" for i in range(50)} | {7: "new", 99: "new"}
-    assert len([n for n in sinks.names_in(spark, f"{scratch}/data/v=1") if n.startswith("part=")]) <= 2
+    assert len(touched) <= 2
+    for folder in sinks.names_in(spark, f"{scratch}/data"):
+        if folder.startswith("000000000001"):
+            assert len([n for n in sinks.names_in(spark, f"{scratch}/data/{folder}") if n.startswith("part=")]) <= 2
+
+
+def _rows_written(spark, table, version):
+    folders = [f for f in sinks.names_in(spark, f"{table.path}/data") if f.startswith(f"{version:012d}")]
+    return sum(spark.read.parquet(f"{table.path}/data/{f}").count() for f in folders)
+
+
+def test_an_upsert_writes_what_it_changes_and_leaves_readers_alone(spark, scratch):
+    table, expected = KeyedTable(spark, scratch, "k"), {i: "old" for i in range(20_000)} | {None: "old"}
+    table.upsert(0, spark.createDataFrame(list(expected.items()), "k long, v string"))
+    for version in range(1, 4):
+        change = {i: f"new {version}" for i in [None, *range(version * 50, version * 50 + 100)]}
+        rows = spark.createDataFrame(list(change.items()), "k long, v string")
+        table.upsert(version, rows)
+        assert _rows_written(spark, table, version) == 101
+        reader, expected = table.read(), expected | change
+        table.upsert(version, rows)  # replayed while someone reads
+        for found in (reader, table.read()):
+            assert sorted(map(repr, map(tuple, found.select("k", "v").collect()))) == sorted(map(repr, expected.items()))
+    assert dict(map(tuple, table.read(before=1).select("k", "v").collect()))[60] == "old"
+
+
+def test_parts_with_many_changes_are_written_anew(spark, scratch):
+    table = KeyedTable(spark, scratch, "k", parts=2)
+    for version in range(4):
+        table.upsert(version, spark.range(version * 10, 100).select(F.col("id").alias("k"), F.lit(version).alias("v")))
+    assert {r.k: r.v for r in table.read().collect()} == {i: min(i // 10, 3) for i in range(100)}
+    assert all(len(writes) == 1 for writes in table._in_force().values())
+
+
+def test_incremental_load_goes_on_where_the_last_call_ended(spark, scratch):
+    leases = read_source(spark, data_folder("sf0.001"), "lr_contract_leasing")
+    middle = leases.agg(F.expr("percentile_approx(unix_micros(cast(write_date as timestamp)), 0.9)")).first()[0]
+    early = F.unix_micros(F.col("write_date").cast("timestamp")) <= middle
+    source = f"{scratch}/lr_contract_leasing.parquet"
+    leases.where(early).write.parquet(source)
+    first = jobs.incremental_lease_load(spark, scratch)
+    assert first.count() == leases.where(early).select("id").distinct().count()
+    leases.where(~early).write.mode("append").parquet(source)
+    spark.catalog.refreshByPath(source)
+    _holds_every_lease(spark, scratch, jobs.incremental_lease_load(spark, scratch))
 
 
 @pytest.mark.parametrize("report", [jobs.legacy_leases_monthly_optional, jobs.new_contracts_monthly])
@@ -172,8 +217,6 @@ def test_reports_fail_on_a_missing_column(spark, scratch, report):
 
 
 def test_a_large_part_is_written_by_several_tasks(spark, scratch):
-    from pyspark.sql import functions as F
-    from service_adoption.sources.keyed import KeyedTable
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
     spark.conf.set(size, "64k")

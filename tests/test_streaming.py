@@ -126,15 +126,15 @@ def test_a_batch_replayed_after_its_table_commit_changes_nothing(spark, scratch,
     def start():
         return upserts.start_contract_upsert(spark, f"{scratch}/landing", base, f"{scratch}/out", f"{scratch}/ck",
                                              files_per_batch=1)
-    merge, done = KeyedTable.merge, []
+    upsert, done = KeyedTable.upsert, []
 
-    def merge_then_stop(self, version, *args):
-        merge(self, version, *args)
+    def upsert_then_stop(self, version, *args):
+        upsert(self, version, *args)
         if version == 2 and not done:
             done.append(version)
             raise RuntimeError("stopped after the table's commit")
 
-    monkeypatch.setattr(KeyedTable, "merge", merge_then_stop)
+    monkeypatch.setattr(KeyedTable, "upsert", upsert_then_stop)
     with pytest.raises(Exception, match="stopped after"):
         start().awaitTermination()
     assert KeyedTable(spark, f"{scratch}/out", "key").latest() == 2
