@@ -1,8 +1,8 @@
 """A table that jobs merge changes into, part by part.
 
 An upsert adds a small file of changed rows to each part it touches, and readers lay them over the
-part's older rows. A part whose changes have outgrown a share of it is written anew, so an upsert
-costs about what it changes, and reading stays cheap.
+part's older rows. A part whose changes have outgrown those older rows is written anew, so an upsert
+costs about what it changes, and reading at most twice the part.
 
 Every write has a folder of its own, and a small commit written after it lists the folders in force.
 A run stopped before its commit leaves the previous state in force, and neither later writes nor a
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from service_adoption.sources.sinks import VersionedTable, names_in
 
 COMMIT = "part int, version long, folder string, rows long"
-# A part is written anew when its changes hold more than this share of its other rows, or lie in more folders.
-CHANGED_SHARE, CHANGED_FOLDERS = 0.25, 20
+# A part is also written anew when its changes lie in more folders than this.
+CHANGED_FOLDERS = 20
 
 #: The folders in force of every part, oldest first: (version, folder, rows).
 Folders = dict[int, list[tuple[int, str, int]]]
@@ -96,7 +96,7 @@ class KeyedTable(VersionedTable):
         for part, added in self._write(version, rows).items():
             parts[part] = parts.get(part, []) + added
         grown = {part: writes for part, writes in parts.items() if len(writes) > CHANGED_FOLDERS + 1
-                 or sum(count for _, _, count in writes[1:]) > CHANGED_SHARE * writes[0][2]}
+                 or sum(count for _, _, count in writes[1:]) > writes[0][2]}
         if grown:
             parts |= self._write(version, self._rows(grown))
         self._commit(version, parts)

@@ -189,9 +189,9 @@ def test_an_upsert_writes_what_it_changes_and_leaves_readers_alone(spark, scratc
 
 def test_parts_with_many_changes_are_written_anew(spark, scratch):
     table = KeyedTable(spark, scratch, "k", parts=2)
-    for version in range(4):
+    for version in range(3):
         table.upsert(version, spark.range(version * 10, 100).select(F.col("id").alias("k"), F.lit(version).alias("v")))
-    assert {r.k: r.v for r in table.read().collect()} == {i: min(i // 10, 3) for i in range(100)}
+    assert {r.k: r.v for r in table.read().collect()} == {i: min(i // 10, 2) for i in range(100)}
     assert all(len(writes) == 1 for writes in table._in_force().values())
 
 
