@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from service_adoption.config import DEFAULT, Config
 from service_adoption.functions import predicates as P
+from service_adoption.operators.near import MATCHES, nearest_in_group
 from service_adoption.plans.populations import v1_lease_counts, v2_lease_counts
 from service_adoption.sources.tables import Tables
 
@@ -139,42 +140,44 @@ def employer_master(mapping: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def _with_parts(employers: DataFrame) -> DataFrame:
-    """Adds ``parts``, the different runs of three characters of ``name``, rare ones first.
+    """Adds ``parts``, the different runs of three characters of ``name`` with the employers that have each, rare ones first.
 
-    Parts of more than a thousandth of all employers are told from rarer ones. There can be at most a thousand
-    times the mean length of a name of them, so they fit into a broadcast.
+    Parts of more than a thousandth of all employers are told from rarer ones, whose number is given as 0. There can
+    be at most a thousand times the mean length of a name of them, so they fit into a broadcast.
     """
     length = F.length("name")
     runs = F.transform(F.sequence(F.lit(1), F.greatest(length - 2, F.lit(1))), lambda at: F.substr("name", at, F.lit(3)))
     each = employers.select("employer_id", F.explode(F.array_distinct(runs)).alias("part"))
     frequent = (each.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") * 1000 > employers.agg(F.count(F.lit(1))).scalar()))
-    ordered = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "part")))
     return (each.join(F.broadcast(frequent), "part", "left").groupBy("employer_id")
-            .agg(F.transform(ordered, lambda p: p["part"]).alias("parts")))
+            .agg(F.sort_array(F.collect_set(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "part"))).alias("parts")))
 
 
-def employer_near_duplicates(partners: DataFrame, tenths: int = 7) -> DataFrame:
+def employer_near_duplicates(partners: DataFrame, tenths: int = 7, most: int = 20000) -> DataFrame:
     """Employers whose names share at least ``tenths`` tenths of their parts, each with its closest match.
 
     Names that share so many parts must share one of their first, rarest ones, so only employers that do are
-    compared, each pair under its first common part alone. Names that differ only in case, white space or the
-    composition of characters are one employer, with the smallest of their ids.
+    compared, each pair under its first common part alone. The employers of a part that more than ``most`` have are
+    dealt to several homes, and each two homes are compared by a task of their own. Names that differ only in case,
+    white space or the composition of characters are one employer, with the smallest of their ids.
     """
     employers = (partners.select("id", _same_name_key()(F.col("name")).alias("name")).where(F.col("name").isNotNull())
-                 .groupBy("name").agg(F.min("id").alias("employer_id")))
+                 .groupBy("name").agg(F.min("id").alias("employer_id")).where(F.col("employer_id").isNotNull()))
     size = F.size("parts")
     first = F.slice("parts", F.lit(1), size - F.ceil(size * tenths / 10).cast("int") + 1)
-    sides = [_with_parts(employers).select(F.col("employer_id").alias(f"id_{n}"), F.col("parts").alias(f"parts_{n}"), first.alias(f"first_{n}"),
-                                           size.alias(f"size_{n}"), F.explode(first).alias("part")) for n in ("a", "b")]
-    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.size(F.array_intersect("parts_a", "parts_b"))
-    pairs = (sides[0].join(sides[1], "part")
-             .where((F.col("id_a") < F.col("id_b")) & (size_a * 10 >= size_b * tenths) & (size_b * 10 >= size_a * tenths)
-                    & (F.array_intersect("first_a", "first_b")[0] == F.col("part")))
-             .select("id_a", "id_b", shared.alias("shared"), (size_a + size_b - shared).alias("together"))
-             .where(F.col("shared") * 10 >= F.col("together") * tenths)
-             .select("id_a", "id_b", (F.col("shared") / F.col("together")).alias("similarity")))
-    both = pairs.unionByName(pairs.select(F.col("id_b").alias("id_a"), F.col("id_a").alias("id_b"), "similarity"))
-    closest = F.max(F.struct("similarity", (-F.col("id_b")).alias("id")))
-    return (both.groupBy(F.col("id_a").alias("employer_id")).agg(F.count(F.lit(1)).alias("near"), closest.alias("closest"))
+    # No name holds a tab any more, so it can fill up names of one or two characters.
+    text = F.array_join(F.transform("parts", lambda p: F.rpad(p["part"], 3, "\t")), "")
+    homes = F.ceil(F.greatest(F.col("first.n"), F.lit(1)) / most).cast("int")
+    other = F.explode(F.sequence(F.lit(0), homes - 1))
+    dealt = (_with_parts(employers).select(F.col("employer_id").alias("id"), text.alias("parts"), size.alias("size"), F.posexplode(first).alias("at", "first"))
+             .select("id", "at", "parts", "size", F.col("first.part").alias("part"), F.pmod(F.xxhash64("id"), homes).cast("int").alias("home"),
+                     other.alias("other"))
+             .select("id", "at", "parts", "size", "part", "home", F.least("home", "other").alias("left"), F.greatest("home", "other").alias("right")))
+    # A set number of partitions: comparing takes long for few bytes, so they must not be merged by size.
+    tasks = int(partners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matches = (dealt.repartition(tasks, "part", "left", "right").groupBy("part", "left", "right")
+               .applyInArrow(nearest_in_group(tenths), MATCHES))
+    closest = F.max(F.struct("similarity", (-F.col("closest_id")).alias("id")))
+    return (matches.groupBy(F.col("id").alias("employer_id")).agg(F.sum("near").alias("near"), closest.alias("closest"))
             .select("employer_id", "near", (-F.col("closest.id")).alias("closest_id"), F.col("closest.similarity").alias("similarity")))

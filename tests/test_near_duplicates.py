@@ -42,3 +42,16 @@ def test_made_up_names_equal_brute_force(spark):
     got = employer_near_duplicates(spark.createDataFrame(rows, "id long, name string"))
     assert sorted(map(tuple, got.collect())) == brute_force(rows)
     assert employer_near_duplicates(spark.createDataFrame([], "id long, name string")).count() == 0
+
+
+def test_employers_of_a_frequent_part_are_compared_across_homes(spark):
+    rows = [(i, f"Stadtwerke {chr(65 + i % 7)}{i:03d} Musterstadt {'GmbH' if i % 3 else 'AG'}") for i in range(300)]
+    got = employer_near_duplicates(spark.createDataFrame(rows, "id long, name string"), most=40)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows)
+
+
+def test_employers_are_not_joined_with_each_other(spark):
+    """Such a join makes a row of each compared pair, and Spark may send one side of it through the driver."""
+    partners = spark.createDataFrame([(1, "Nordwind Logistik GmbH"), (2, "Nordwind Logistik AG")], "id long, name string")
+    plan = employer_near_duplicates(partners)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # that of parts with the short list of frequent ones
